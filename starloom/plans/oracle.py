@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``sql/<job>.sql`` file runs over the input tables registered as views
+under their own names; tests compare the Spark job with it.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_sql(name: str) -> str:
+    return resources.files("starloom.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    folder = resources.files("starloom.plans").joinpath("sql")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
