@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 
 def _order_struct(order: list) -> Column:
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    return F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}") for i, c in enumerate(order)])
+
+
+def nulls_last(c) -> list[Column]:
+    """Order terms that sort ``c`` ascending with NULLs after every value."""
+    c = F.col(c) if isinstance(c, str) else c
+    return [c.isNull(), c]
 
 
 def _pick(df: DataFrame, keys: list[str], order: list, keep: list[str] | None, pick) -> DataFrame:
