@@ -183,3 +183,56 @@ def arrivals_monthly_append(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         append_month(fact, path)
     return spark.read.parquet(path).select(*m.FACT_COLUMNS)
+
+
+# Tables of the arrivals warehouse, in the order they are written and checked.
+WAREHOUSE_TABLES = ("fact_arrivals", "dim_visa_types", "dim_airports", "dim_ports", "dim_zip_codes",
+                    "dim_temperatures", "dim_airlines", "dim_states", "dim_visa_posts", "dim_countries")
+
+
+def warehouse_tables(t) -> dict[str, tuple[DataFrame, list[str] | None]]:
+    """Every warehouse table's rows and partition columns, built from the inputs."""
+    return {
+        "fact_arrivals": (m.fact_arrivals(_valid(t)), ["PoE"]),
+        "dim_visa_types": (m.dim_visa_types(t["visa_types"]), ["visatype"]),
+        "dim_airports": (m.dim_airports(t["airports"], t["intl_airports"]), None),
+        "dim_ports": (m.dim_ports(t["label_book"]), None),
+        "dim_zip_codes": (t["zip_codes"], None),
+        "dim_temperatures": (m.dim_temperatures(t["city_temperatures"]), None),
+        "dim_airlines": (m.dim_airlines(t["airline_codes"]), None),
+        "dim_states": (m.dim_states(t["us_states"]), None),
+        "dim_visa_posts": (m.dim_visa_posts(t["visa_posts"]), None),
+        "dim_countries": (m.dim_countries(t["label_book"]), None),
+    }
+
+
+def check_tables_loaded(spark: SparkSession, root: str, names=WAREHOUSE_TABLES) -> DataFrame:
+    """(table_name, row_count, passed) for each stored table; fails the run if any is missing or empty."""
+    from starloom.sinks.storage import open_stored
+    return enforce(row_count_report(spark, {name: open_stored(spark, f"{root}/{name}") for name in names}))
+
+
+def run_arrivals_warehouse(spark: SparkSession, t, root: str) -> tuple[DataFrame, DataFrame]:
+    """Clean the inputs, validate arrivals, write the fact and nine dimensions, check them.
+
+    Returns the stored fact and the check report. The fact is partitioned by
+    port of entry and the visa types by visa type.
+    """
+    tables = warehouse_tables(t)
+    for name, (df, by) in tables.items():
+        write_parquet(df, f"{root}/{name}", mode="overwrite", partition_by=by)
+    report = check_tables_loaded(spark, root)
+    fact_schema = tables["fact_arrivals"][0].schema
+    return spark.read.schema(fact_schema).parquet(f"{root}/fact_arrivals").select(*m.FACT_COLUMNS), report
+
+
+def arrivals_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full arrivals warehouse load; returns the stored fact."""
+    fact, _ = run_arrivals_warehouse(spark, open_inputs(spark, data_dir), run_dir(spark, "arrivals_warehouse"))
+    return fact
+
+
+def tables_loaded_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the arrivals warehouse and report that every table exists and has rows."""
+    _, report = run_arrivals_warehouse(spark, open_inputs(spark, data_dir), run_dir(spark, "arrivals_warehouse"))
+    return report

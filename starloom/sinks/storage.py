@@ -22,3 +22,13 @@ def stored_max(spark: SparkSession, path: str, schema: StructType, column: str)
     from pyspark.sql import functions as F
     row = read_or_empty(spark, path, schema).agg(F.max(column).alias("m")).first()
     return None if row is None else row["m"]
+
+
+def open_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table stored at ``path``, or None when nothing is there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise

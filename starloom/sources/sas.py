@@ -1,0 +1,84 @@
+"""Scan files in SAS's binary formats (transport ``.xpt`` and ``.sas7bdat``) into a table.
+
+Spark has no SAS reader, so the work is split by file: the driver lists the
+files (names only), each file becomes one task, and the task decodes its
+file in chunks with pandas' SAS readers, opened through Arrow's file
+systems (local, HDFS, S3). Chunks stream back to Spark as Arrow batches;
+no file is ever held whole in memory and nothing passes through the driver
+but the file names.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructType
+
+SAS_SUFFIXES = (".xpt", ".sas7bdat")
+# pandas decodes the transport format's zero (eight zero bytes) as exactly 2**-260.
+_XPORT_ZERO_AS_READ = 2.0 ** -260
+
+
+def _format_of(path: str) -> str:
+    return "sas7bdat" if path.lower().endswith(".sas7bdat") else "xport"
+
+
+def _open(path: str):
+    from pyarrow import fs
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _conform(chunk: pd.DataFrame, schema: StructType, encoding: str) -> pd.DataFrame:
+    by_lower = {c.lower(): c for c in chunk.columns}
+    out = {}
+    for field in schema.fields:
+        source = by_lower.get(field.name.lower())
+        values = chunk[source] if source is not None else pd.Series([None] * len(chunk), dtype=object)
+        if isinstance(field.dataType, StringType):
+            decoded = values.map(lambda v: v.decode(encoding) if isinstance(v, bytes) else v)
+            # SAS stores a missing text value as blanks.
+            out[field.name] = decoded.map(lambda v: None if v is None or v == "" else v).astype(object)
+        elif isinstance(field.dataType, (DoubleType, FloatType)):
+            nums = pd.to_numeric(values, errors="coerce").astype("Float64")
+            out[field.name] = nums.mask((nums == _XPORT_ZERO_AS_READ).fillna(False), 0.0)
+        elif isinstance(field.dataType, (LongType, IntegerType)):
+            nums = pd.to_numeric(values, errors="coerce")
+            nums = nums.mask((nums == _XPORT_ZERO_AS_READ).fillna(False), 0.0)
+            out[field.name] = nums.round().astype("Int64" if isinstance(field.dataType, LongType) else "Int32")
+        else:
+            out[field.name] = values
+    return pd.DataFrame(out)
+
+
+def read_sas(spark: SparkSession, paths: str | list[str], schema: StructType, chunk_rows: int = 50_000,
+             encoding: str = "latin-1") -> DataFrame:
+    """Read SAS files (a folder, glob or list) into ``schema``; columns match by name, any case.
+
+    Text is decoded with ``encoding``; blank text and SAS missing values
+    become NULL. One task decodes one file, ``chunk_rows`` rows at a time.
+    """
+    listing = spark.read.format("binaryFile").load(paths).select("path")
+    names = sorted(r["path"] for r in listing.collect() if r["path"].lower().endswith(SAS_SUFFIXES))
+    if not names:
+        return spark.createDataFrame([], schema)
+    files = spark.createDataFrame([(n,) for n in names], "path string").repartition(len(names))
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                with _open(path) as handle:
+                    reader = pd.read_sas(handle, format=_format_of(path), chunksize=chunk_rows)
+                    for chunk in reader:
+                        yield _conform(chunk, schema, encoding)
+
+    return files.mapInPandas(decode, schema)
+
+
+def sas_file_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The SAS files a scan would read (path, length), for planning how to split a load."""
+    listing = spark.read.format("binaryFile").load(paths).select("path", "length")
+    return listing.where(F.lower("path").rlike(r"\.(xpt|sas7bdat)$"))
