@@ -11,8 +11,8 @@ from starloom.functions._util import col
 
 SAS_EPOCH = _dt.date(1960, 1, 1)
 # Day offsets from the SAS epoch that still land in years 1-9999.
-_SAS_MIN_DAYS = (_dt.date(1, 1, 1) - SAS_EPOCH).days
-_SAS_MAX_DAYS = (_dt.date(9999, 12, 31) - SAS_EPOCH).days
+SAS_MIN_DAYS = (_dt.date(1, 1, 1) - SAS_EPOCH).days
+SAS_MAX_DAYS = (_dt.date(9999, 12, 31) - SAS_EPOCH).days
 
 
 def epoch_ms_to_timestamp(c) -> Column:
@@ -33,7 +33,7 @@ def utc_day(ms) -> Column:
 def sas_days_to_date(c, zero_is_null: bool = True) -> Column:
     """Days since 1960-01-01 to a date; NULL for NULL, 0 (when asked) or out of range."""
     c = col(c)
-    ok = c.isNotNull() & c.between(_SAS_MIN_DAYS, _SAS_MAX_DAYS)
+    ok = c.isNotNull() & c.between(SAS_MIN_DAYS, SAS_MAX_DAYS)
     if zero_is_null:
         ok = ok & (c != 0)
     return F.when(ok, F.date_add(F.lit(SAS_EPOCH), c.try_cast("int")))

@@ -258,9 +258,10 @@ def arrivals_rule_drops(arrivals: DataFrame, visa_types: DataFrame, label_book:
     res = countries.select(F.col("_cc").alias("_res"), F.lit(True).alias("_res_ok"))
     airport_states = dim_airports(airports, intl_airports).select("state").distinct() \
         .withColumn("_has_airport", F.lit(True))
+    # One row per port code: a code is fine when any of its states has an airport.
     ports = dim_ports(label_book).join(airport_states, "state", "left") \
-        .select(F.col("code").alias("_pc"), F.lit(True).alias("_port_ok"),
-                F.coalesce("_has_airport", F.lit(False)).alias("_state_ok"))
+        .groupBy(F.col("code").alias("_pc")) \
+        .agg(F.lit(True).alias("_port_ok"), F.max(F.coalesce("_has_airport", F.lit(False))).alias("_state_ok"))
     a = arrivals.select("matflag", "gender", "visatype", "i94mode", "i94cit", "i94res", "i94port")
     a = a.join(types, strip(a["visatype"]) == types["_vt"], "left")
     a = a.join(cit, a["i94cit"] == cit["_cit"], "left")

@@ -34,6 +34,9 @@ from starloom.operators.joins import lookup_first
 PLAY_PAGE = "NextSong"
 # Order that numbers plays: time, then position, then who and which file.
 PLAY_ORDER = ["ts", "sessionId", "itemInSession", "userId", "log_file"]
+# The remaining log fields break the rare ties of PLAY_ORDER, so numbering is repeatable.
+PLAY_TIE_BREAK = ["artist", "song", "length", "auth", "firstName", "lastName", "gender", "level", "location",
+                  "method", "page", "registration", "status", "userAgent"]
 # Order that decides a user's first and last event.
 USER_EVENT_ORDER = ["ts", "sessionId", "itemInSession", "log_file"]
 # Staging widths (characters) of the song staging table.
@@ -196,7 +199,7 @@ def songplays_first_match(log: DataFrame, song_files: DataFrame, start: int = 1)
     matched = lookup_first(p, songs_catalog(song_files), ["song", "artist", "length"],
                            ["title", "artist_name", "duration"], ["song_id", "artist_id"],
                            ["song_id", "artist_id"])
-    numbered = dense_ids(matched, "songplay_id", PLAY_ORDER, start=start)
+    numbered = dense_ids(matched, "songplay_id", PLAY_ORDER + PLAY_TIE_BREAK, start=start)
     return numbered.select("songplay_id", *_songplay_columns(epoch_ms_to_timestamp("ts")))
 
 
@@ -255,7 +258,7 @@ def songplay_keys(p: DataFrame, id_kind: str, start: int = 1) -> DataFrame:
         keyed = p.withColumn("songplay_id", md5_session_second("sessionId", start_time))
     else:
         start_time = epoch_ms_to_timestamp("ts")
-        keyed = (dense_ids(p, "songplay_id", PLAY_ORDER, start=start) if id_kind == "serial"
+        keyed = (dense_ids(p, "songplay_id", PLAY_ORDER + PLAY_TIE_BREAK, start=start) if id_kind == "serial"
                  else unique_ids(p, "songplay_id"))
     return keyed.select("songplay_id", start_time.alias("start_time"), user_id().alias("user_id"),
                         F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"))
