@@ -30,7 +30,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: l
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = (writer_df.write.mode(mode)
               .options(header="true", encoding="UTF-8", quote='"', escape='"',
-                       quoteAll=str(quote_all).lower()))
+                       quoteAll=str(quote_all).lower(),
+                       # Spark trims fields on write by default; text must stay as it is.
+                       ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -8,8 +8,9 @@ from starloom.sources.files import (
     read_json_paths,
     read_json_tree,
     read_parquet,
+    read_quoted_csv,
 )
 from starloom.sources.tables import InputTables
 
 __all__ = ["InputTables", "read_csv", "read_csv_directory", "read_json", "read_json_dictionary",
-           "read_json_paths", "read_json_tree", "read_parquet"]
+           "read_json_paths", "read_json_tree", "read_parquet", "read_quoted_csv"]
