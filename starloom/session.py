@@ -38,8 +38,10 @@ def build_session(master: str = "local[*]", app_name: str = "starloom",
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings jobs depend on to an existing session."""
+    current = spark.conf.getAll
     for key, value in RUNTIME_DEFAULTS.items():
-        spark.conf.set(key, value)
+        if current.get(key) != value:
+            spark.conf.set(key, value)
     storage_root(spark)
     return spark
 
