@@ -30,3 +30,8 @@ def round_half_even(c, places: int = 3) -> Column:
     """
     scale = float(10 ** places)
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
+
+
+def whole_decimal(c, precision: int = 18) -> Column:
+    """Coerce a number to ``decimal(precision, 0)``: halves round up, overflow gives NULL."""
+    return col(c).try_cast(f"decimal({precision},0)")

@@ -35,3 +35,12 @@ def split_last(c, sep: str = ",") -> tuple[Column, Column]:
 
 def _quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
+
+
+def replace_text(c, rules: list[tuple[str, str, bool]]) -> Column:
+    """Apply (search, replacement, is_regex) rules in order; literal rules replace every occurrence."""
+    c = col(c)
+    for search, replacement, is_regex in rules:
+        c = (F.regexp_replace(c, search, replacement) if is_regex
+             else F.replace(c, F.lit(search), F.lit(replacement)))
+    return c

@@ -35,8 +35,9 @@ def skew_profile(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
 
     One scan and one aggregate per table: each row is unpivoted into
     (column, value) pairs and counted with map-side combining, so a hot value
-    costs one partial count per task. The share divides by the table's row
-    count, a one-row aggregate joined on the table name.
+    costs one partial count per task. A column's total is the sum of its
+    value counts (partial sums again), joined back on the column name: a
+    table with one row per candidate column.
     """
     parts = []
     for table_name, (df, columns) in tables.items():
@@ -44,11 +45,9 @@ def skew_profile(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
             F.struct(F.lit(c).alias("column_name"), _value_text(df, c).alias("value")) for c in columns]))
         counts = (df.select(pairs.alias("p"))
                     .groupBy(F.col("p.column_name").alias("column_name"), F.col("p.value").alias("value"))
-                    .agg(F.count(F.lit(1)).alias("rows"))
-                    .withColumn("table_name", F.lit(table_name)))
-        total = df.select(F.lit(table_name).alias("table_name"), F.lit(1).alias("_one")) \
-                  .groupBy("table_name").agg(F.count("_one").alias("_total"))
-        parts.append(counts.join(total, "table_name").select(
-            "table_name", "column_name", "value", "rows",
+                    .agg(F.count(F.lit(1)).alias("rows")))
+        totals = counts.groupBy("column_name").agg(F.sum("rows").alias("_total"))
+        parts.append(counts.join(totals, "column_name").select(
+            F.lit(table_name).alias("table_name"), "column_name", "value", "rows",
             (F.col("rows") / F.col("_total")).alias("share")))
     return reduce(DataFrame.unionByName, parts)

@@ -56,3 +56,10 @@ def write_clustered(df: DataFrame, path: str, cluster_by: list[str], order_by: l
        .sortWithinPartitions(*cluster_by, *order_by)
        .write.mode(mode).parquet(path))
     return path
+
+
+def write_repartitioned(df: DataFrame, path: str, partitions: int, file_format: str = "parquet",
+                        mode: str = "overwrite") -> str:
+    """Write after spreading rows evenly over ``partitions`` tasks (one file each)."""
+    df.repartition(partitions).write.mode(mode).format(file_format).save(path)
+    return path
