@@ -87,3 +87,13 @@ SKEW_PROFILE = " UNION ALL ".join([
     _profile("arrivals", "i94port"), _profile("arrivals", "visatype"), _profile("arrivals", "i94mon", True)])
 
 ARRIVALS_SAS_SCAN = "SELECT * FROM arrivals"
+
+# Exact distinct counts the approximate jobs are held to (within their allowed error).
+SONG_LISTENERS_EXACT = """
+SELECT song, artist, CAST(count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS DOUBLE) AS listeners
+FROM listen_log WHERE page = 'NextSong' AND song IS NOT NULL GROUP BY song, artist
+"""
+DAILY_ACTIVE_USERS_EXACT = """
+SELECT CAST(epoch_ms(ts) AS DATE) AS day, level, CAST(count(DISTINCT userId) AS DOUBLE) AS users
+FROM listen_log WHERE userId <> '' GROUP BY 1, 2
+"""

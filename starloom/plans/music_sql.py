@@ -209,3 +209,24 @@ CONSTRAINT_CHECKS = BASE + _MUSIC_TABLES + "SELECT * FROM (" + " UNION ALL ".joi
     _violations("users", "users_t", "user_id"), _violations("songs", "songs_t", "song_id"),
     _violations("artists", "artists_t", "artist_id"), _violations("time", "time_t", "start_time"),
     _violations("songplays", "songplays_t", "songplay_id")]) + ")"
+
+# Song plays whose ids are open: every column but the id, to compare with the job's other columns.
+SONGPLAYS_EXACT_MATCH_ROWS = BASE + f"""
+SELECT {_SECOND} AS start_time, {_FACT_TAIL}
+FROM plays p JOIN songs5 s
+  ON substr(p.song, 1, 255) = substr(s.title, 1, 1000) AND p.artist = s.artist_name AND p.length = s.duration
+"""
+MUSIC_WAREHOUSE_LOAD_ROWS = SONGPLAYS_EXACT_MATCH_ROWS
+
+SONGPLAYS_TITLE_ARTIST_MATCH_ROWS = BASE + f"""
+SELECT epoch_ms(ts) AS start_time, {_FACT_TAIL}, CAST(year(epoch_ms(ts)) AS INTEGER) AS year,
+       CAST(month(epoch_ms(ts)) AS INTEGER) AS month
+FROM plays p LEFT JOIN (SELECT DISTINCT song_id, title, artist_id, artist_name FROM song_files) s
+  ON p.song = s.title AND p.artist = s.artist_name
+"""
+MUSIC_LAKE_LOAD_ROWS = SONGPLAYS_TITLE_ARTIST_MATCH_ROWS
+
+SONGPLAY_UNIQUE_IDS_ROWS = BASE + """
+SELECT epoch_ms(ts) AS start_time, uid AS user_id, sessionId AS session_id, itemInSession AS item_in_session
+FROM plays
+"""
