@@ -393,3 +393,11 @@ def city_fuzzy_match(airports: DataFrame, zip_codes: DataFrame) -> DataFrame:
     best = scored.groupBy("city", "state").agg(
         F.min_by(F.struct("match", "score"), F.struct(-F.col("score"), F.col("match"))).alias("_best"))
     return best.select("city", "state", F.col("_best.match").alias("match"), F.col("_best.score").alias("score"))
+
+
+def stay_length(fact: DataFrame) -> DataFrame:
+    """(visit_purpose, arrival_mode, travellers, avg_days, min_days, max_days) of departed travellers."""
+    departed = fact.where(F.col("DaysinUS").isNotNull())
+    return departed.groupBy("visit_purpose", "arrival_mode").agg(
+        F.count(F.lit(1)).alias("travellers"), F.avg("DaysinUS").alias("avg_days"),
+        F.min("DaysinUS").alias("min_days"), F.max("DaysinUS").alias("max_days"))

@@ -293,3 +293,59 @@ def user_events(log: DataFrame) -> DataFrame:
 def latest_user_rows(events: DataFrame) -> DataFrame:
     """Per user, the values of the latest event (order ts, session, item, file)."""
     return last_per_key(events, ["user_id"], USER_EVENT_ORDER, keep=USER_COLUMNS[1:]).select(*USER_COLUMNS)
+
+
+# ---------------------------------------------------------- activity reports
+
+def hourly_play_counts(log: DataFrame) -> DataFrame:
+    """(hour, level, plays): plays per UTC hour of day and subscription level."""
+    p = plays(log)
+    return p.groupBy(F.hour(epoch_ms_to_timestamp("ts")).alias("hour"), "level").agg(
+        F.count(F.lit(1)).alias("plays"))
+
+
+def match_rates(log: DataFrame, song_files: DataFrame) -> DataFrame:
+    """(rule, matched, plays, rate): share of plays that find a song under each matching rule.
+
+    Each rule's song keys are made distinct first, so the flag joins never
+    fan a play out; one aggregate then counts all flags.
+    """
+    p = plays(log).select("song", "artist", "length")
+    songs = song_files.select("title", "artist_name", "duration")
+    rules = {
+        "exact": ([F.col("song"), F.col("artist"), F.col("length")],
+                  songs.select("title", "artist_name", "duration")),
+        "whole_seconds": ([F.col("song"), F.col("artist"), F.round("length", 0)],
+                          songs.select("title", "artist_name", F.round("duration", 0).alias("duration"))),
+        "title_artist": ([F.col("song"), F.col("artist")], songs.select("title", "artist_name")),
+    }
+    flagged = p
+    for name, (left_keys, keys_df) in rules.items():
+        keys = keys_df.distinct().toDF(*[f"_{name}_{i}" for i in range(len(keys_df.columns))]) \
+            .withColumn(f"_{name}", F.lit(True))
+        cond = None
+        for i, lk in enumerate(left_keys):
+            part = lk == F.col(f"_{name}_{i}")
+            cond = part if cond is None else cond & part
+        flagged = flagged.join(keys, cond, "left").drop(*[f"_{name}_{i}" for i in range(len(left_keys))])
+    counts = flagged.agg(F.count(F.lit(1)).alias("plays"),
+                         *[F.count_if(F.col(f"_{name}").isNotNull()).alias(name) for name in rules])
+    stacked = ", ".join(f"'{n}', `{n}`" for n in rules)
+    return counts.select(F.expr(f"stack({len(rules)}, {stacked}) as (rule, matched)"), "plays") \
+                 .select("rule", F.col("matched").cast("bigint"), "plays",
+                         (F.col("matched") / F.col("plays")).alias("rate"))
+
+
+def late_log_rows(log: DataFrame) -> DataFrame:
+    """(file_day, rows, late_rows, max_late_hours): events logged in a later hourly file than their hour.
+
+    The hour a file covers comes from its name (``.../yyyy-MM-dd/events-HH...``).
+    """
+    parts = F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})/events-(\d{2})", 0)
+    file_hour = F.to_timestamp(F.regexp_replace(parts, r"/events-", " "), "yyyy-MM-dd HH")
+    event_hour = F.date_trunc("hour", epoch_ms_to_timestamp("ts"))
+    late_hours = (F.unix_seconds(file_hour) - F.unix_seconds(event_hour)) / F.lit(3600)
+    rows = log.where(parts != "").select(F.to_date(file_hour).alias("file_day"), late_hours.alias("late_hours"))
+    return rows.groupBy("file_day").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("late_hours") > 0).alias("late_rows"),
+        F.max(F.greatest(F.col("late_hours"), F.lit(0.0))).cast("int").alias("max_late_hours"))

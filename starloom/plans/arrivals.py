@@ -236,3 +236,8 @@ def tables_loaded_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the arrivals warehouse and report that every table exists and has rows."""
     _, report = run_arrivals_warehouse(spark, open_inputs(spark, data_dir), run_dir(spark, "arrivals_warehouse"))
     return report
+
+
+def arrivals_stay_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of stay of departed travellers by visit purpose and arrival mode."""
+    return m.stay_length(m.fact_arrivals(_valid(open_inputs(spark, data_dir))))

@@ -223,3 +223,9 @@ _WAREHOUSE_COUNTS = " UNION ALL ".join(
         ("dim_temperatures", "dim_temperatures"), ("dim_airlines", "airline_codes"), ("dim_states", "us_states"),
         ("dim_visa_posts", "visa_posts"), ("dim_countries", "dim_countries")])
 TABLES_LOADED_CHECK = BASE + f"SELECT table_name, row_count, row_count > 0 AS passed FROM ({_WAREHOUSE_COUNTS})"
+
+ARRIVALS_STAY_LENGTH = BASE + """
+SELECT visit_purpose, arrival_mode, count(*) AS travellers, avg(DaysinUS) AS avg_days, min(DaysinUS) AS min_days,
+       max(DaysinUS) AS max_days
+FROM fact_arrivals WHERE DaysinUS IS NOT NULL GROUP BY visit_purpose, arrival_mode
+"""

@@ -451,3 +451,21 @@ def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_inputs(spark, data_dir)
     tables = music_tables(t["listen_log"], t["song_files"])
     return constraint_report([(name, tables[name], [key]) for name, key in MUSIC_KEYS.items()])
+
+
+# ---------------------------------------------------------------- reports
+
+def hourly_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per UTC hour of day and level."""
+    return m.hourly_play_counts(open_inputs(spark, data_dir)["listen_log"])
+
+
+def songplay_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of plays matched to a song under each matching rule."""
+    t = open_inputs(spark, data_dir)
+    return m.match_rates(t["listen_log"], t["song_files"])
+
+
+def late_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that arrived in a later hourly log file than their own hour, per file day."""
+    return m.late_log_rows(open_inputs(spark, data_dir)["listen_log"])

@@ -230,3 +230,33 @@ SONGPLAY_UNIQUE_IDS_ROWS = BASE + """
 SELECT epoch_ms(ts) AS start_time, uid AS user_id, sessionId AS session_id, itemInSession AS item_in_session
 FROM plays
 """
+
+HOURLY_PLAY_COUNTS = BASE + """
+SELECT CAST(hour(epoch_ms(ts)) AS INTEGER) AS hour, level, count(*) AS plays FROM plays GROUP BY 1, 2
+"""
+
+SONGPLAY_MATCH_RATES = BASE + """
+, flags AS (
+  SELECT EXISTS (SELECT 1 FROM song_files s WHERE s.title = p.song AND s.artist_name = p.artist
+                 AND s.duration = p.length) AS exact,
+         EXISTS (SELECT 1 FROM song_files s WHERE s.title = p.song AND s.artist_name = p.artist
+                 AND round(s.duration) = round(p.length)) AS whole_seconds,
+         EXISTS (SELECT 1 FROM song_files s WHERE s.title = p.song AND s.artist_name = p.artist) AS title_artist
+  FROM plays p)
+SELECT rule, matched, plays, matched / plays AS rate FROM (
+  SELECT 'exact' AS rule, count(*) FILTER (WHERE exact) AS matched, count(*) AS plays FROM flags
+  UNION ALL SELECT 'whole_seconds', count(*) FILTER (WHERE whole_seconds), count(*) FROM flags
+  UNION ALL SELECT 'title_artist', count(*) FILTER (WHERE title_artist), count(*) FROM flags)
+"""
+
+LATE_LOG_ROWS = """
+WITH r AS (
+  SELECT strptime(regexp_extract(log_file, '(\\d{4}-\\d{2}-\\d{2})/events-(\\d{2})', 1) || ' '
+                  || regexp_extract(log_file, '(\\d{4}-\\d{2}-\\d{2})/events-(\\d{2})', 2), '%Y-%m-%d %H') AS file_hour,
+         date_trunc('hour', epoch_ms(ts)) AS event_hour
+  FROM listen_log WHERE regexp_matches(log_file, '\\d{4}-\\d{2}-\\d{2}/events-\\d{2}'))
+SELECT CAST(file_hour AS DATE) AS file_day, count(*) AS rows,
+       count(*) FILTER (WHERE file_hour > event_hour) AS late_rows,
+       CAST(max(greatest(epoch(file_hour) - epoch(event_hour), 0) / 3600) AS INTEGER) AS max_late_hours
+FROM r GROUP BY 1
+"""
