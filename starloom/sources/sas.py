@@ -10,13 +10,19 @@ but the file names.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructType
 
+# Decoding runs on executors: ship this module's functions with the task, so
+# executors need pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SAS_SUFFIXES = (".xpt", ".sas7bdat")
 # pandas decodes the transport format's zero (eight zero bytes) as exactly 2**-260.
 _XPORT_ZERO_AS_READ = 2.0 ** -260
