@@ -29,7 +29,7 @@ from starloom.functions import (
 )
 from starloom.operators.dedup import first_per_key, last_per_key, nulls_last
 from starloom.operators.ids import dense_ids, unique_ids
-from starloom.operators.joins import lookup_first
+from starloom.operators.joins import first_match_table, join_first_match, lookup_first
 
 PLAY_PAGE = "NextSong"
 # Order that numbers plays: time, then position, then who and which file.
@@ -264,10 +264,21 @@ def songplay_keys(p: DataFrame, id_kind: str, start: int = 1) -> DataFrame:
                         F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"))
 
 
-def songplay_rows(log_plays: DataFrame, song_files: DataFrame) -> DataFrame:
-    """Plays with at most one matched song, keyed by session and item (for incremental loads)."""
-    matched = lookup_first(log_plays, songs_catalog(song_files), ["song", "artist", "length"],
-                           ["title", "artist_name", "duration"], ["song_id", "artist_id"], ["song_id", "artist_id"])
+def song_match_table(song_files: DataFrame) -> DataFrame:
+    """One song per (title, artist name, duration): the least song id and its artist id."""
+    return first_match_table(songs_catalog(song_files), ["title", "artist_name", "duration"],
+                             ["song_id", "artist_id"], ["song_id", "artist_id"])
+
+
+def songplay_rows(log_plays: DataFrame, song_files: DataFrame | None = None,
+                  match_table: DataFrame | None = None) -> DataFrame:
+    """Plays with at most one matched song, keyed by session and item (for incremental loads).
+
+    Pass ``match_table`` (from ``song_match_table``) to reuse one prepared
+    song table across many batches.
+    """
+    table = match_table if match_table is not None else song_match_table(song_files)
+    matched = join_first_match(log_plays, table, ["song", "artist", "length"], ["song_id", "artist_id"])
     return matched.select(epoch_ms_to_timestamp("ts").alias("start_time"), user_id().alias("user_id"), "level",
                           "song_id", "artist_id", F.col("sessionId").alias("session_id"),
                           F.col("itemInSession").alias("item_in_session"), "location",

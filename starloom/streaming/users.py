@@ -7,6 +7,10 @@ log_file), not arrival order. A late play older than the stored latest
 therefore never changes the level. Each micro-batch emits the users it
 changed (update mode) and ``foreachBatch`` replaces those users' rows in the
 users table; replaying a batch replaces them with the same rows again.
+
+The users table is stored in hash buckets of the user id, and a batch
+rewrites only the buckets holding a changed user (dynamic partition
+overwrite), so a batch costs its changed users' buckets, not the table.
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ from pyspark.sql.types import StructType
 
 from starloom.models import music as m
 from starloom.sinks.storage import read_or_empty
-from starloom.sinks.tables import replace_table
+
+USER_BUCKETS = 64
 
 
 def user_state(events: DataFrame) -> DataFrame:
@@ -33,18 +38,32 @@ def user_state(events: DataFrame) -> DataFrame:
     return agg.select("user_id", "first.first_name", "first.last_name", "first.gender", "level")
 
 
-def users_batch_writer(target: str):
-    """foreachBatch function replacing the changed users' rows in the users table."""
+def user_bucket(buckets: int = USER_BUCKETS):
+    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+
+
+def users_batch_writer(target: str, buckets: int = USER_BUCKETS):
+    """foreachBatch function replacing the changed users' rows in their buckets of the users table."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
+        changed = changed.withColumn("bucket", user_bucket(buckets))
+        touched = changed.select("bucket").distinct()
         stored = read_or_empty(spark, target, changed.schema)
-        kept = stored.join(changed.select("user_id"), "user_id", "left_anti")
-        replace_table(kept.unionByName(changed), target)
+        kept = (stored.join(touched, "bucket", "left_semi")
+                .join(changed.select("user_id"), "user_id", "left_anti"))
+        frozen = kept.unionByName(changed).checkpoint(eager=True)
+        (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(target))
 
     return write
 
 
+def read_users(spark: SparkSession, target: str) -> DataFrame:
+    """The users table maintained by the stream (without its bucket column)."""
+    return spark.read.parquet(target).drop("bucket")
+
+
 def start_users_stream(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
                        file_format: str = "json", max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
