@@ -28,6 +28,11 @@ SPLIT_INSTANT = _dt.datetime(2021, 6, 16, tzinfo=_dt.timezone.utc)
 USERS_SCHEMA = StructType([StructField("user_id", IntegerType()), StructField("first_name", StringType()),
                            StructField("last_name", StringType()), StructField("gender", StringType()),
                            StructField("level", StringType())])
+SONGPLAYS_SCHEMA = StructType([StructField("songplay_id", LongType()), StructField("start_time", TimestampType()),
+                               StructField("user_id", IntegerType()), StructField("level", StringType()),
+                               StructField("song_id", StringType()), StructField("artist_id", StringType()),
+                               StructField("session_id", LongType()), StructField("location", StringType()),
+                               StructField("user_agent", StringType())])
 SERIAL_SCHEMA = StructType([StructField("songplay_id", LongType()), StructField("start_time", TimestampType()),
                             StructField("user_id", IntegerType()), StructField("session_id", LongType()),
                             StructField("item_in_session", IntegerType())])
@@ -229,11 +234,10 @@ def run_rowwise_load(spark: SparkSession, log_df: DataFrame, song_files: DataFra
                   mode="append")
     load_users_level_upsert(spark, new_log, paths["users"])
 
-    facts_schema = m.songplays_first_match(log_df.limit(0), song_files.limit(0)).schema
-    start = (stored_max(spark, paths["songplays"], facts_schema, "songplay_id") or 0) + 1
+    start = (stored_max(spark, paths["songplays"], SONGPLAYS_SCHEMA, "songplay_id") or 0) + 1
     write_parquet(m.songplays_first_match(new_log, song_files, start=start), paths["songplays"], mode="append")
     write_parquet(new_log.select("log_file").distinct(), paths["loaded_files"], mode="append")
-    return spark.read.schema(facts_schema).parquet(paths["songplays"])
+    return spark.read.schema(SONGPLAYS_SCHEMA).parquet(paths["songplays"])
 
 
 def music_rowwise_load(spark: SparkSession, data_dir: str) -> DataFrame:
