@@ -2,7 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+_COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
+@contextmanager
+def folders_spread_over_tasks(spark: SparkSession):
+    """While writing one folder per partition value, keep every shuffle partition as a task.
+
+    A partitioned write rebalances rows on the partition columns, which
+    adaptive execution both splits (a hot folder gets several files) and
+    coalesces. Coalescing small partitions would leave a single task to
+    create every folder's file one after another, so it is paused for the
+    write and restored afterwards.
+    """
+    before = spark.conf.get(_COALESCE)
+    spark.conf.set(_COALESCE, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_COALESCE, before)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
@@ -20,7 +42,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
         writer = writer.partitionBy(*partition_by)
     if replace_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    if partition_by:
+        with folders_spread_over_tasks(df.sparkSession):
+            writer.parquet(path)
+    else:
+        writer.parquet(path)
     return path
 
 
@@ -35,7 +61,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: l
                        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+        with folders_spread_over_tasks(df.sparkSession):
+            writer.csv(path)
+    else:
+        writer.csv(path)
     return path
 
 
