@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,13 @@ def reset_tables(spark: SparkSession, database: str, specs: list[TableSpec], loc
                  drop_existing: bool = True) -> list[str]:
     """Create the namespace, then drop and recreate each table empty, idempotently.
 
-    Tables are Parquet tables stored under ``location/<name>``. With
-    ``drop_existing=False`` only missing tables are created.
+    Tables are Parquet tables stored under ``location/<name>/<generation>``:
+    each reset points the new table at a fresh folder, so it starts empty
+    without deleting anything. With ``drop_existing=False`` only missing
+    tables are created and existing ones keep their rows.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    generation = uuid.uuid4().hex[:12]
     made = []
     for spec in specs:
         qualified = f"`{database}`.`{spec.name}`"
@@ -34,7 +38,7 @@ def reset_tables(spark: SparkSession, database: str, specs: list[TableSpec], loc
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
         parts = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        path = f"{location.rstrip('/')}/{spec.name}"
+        path = f"{location.rstrip('/')}/{spec.name}/{generation}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet{parts} "
                   f"LOCATION '{path}'")
         made.append(f"{database}.{spec.name}")
