@@ -27,7 +27,7 @@ def folders_spread_over_tasks(spark: SparkSession):
         spark.conf.set(_COALESCE, before)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None,
                   replace_partitions: bool = False) -> str:
     """Write Parquet; with ``partition_by`` one folder per value.
 
@@ -50,7 +50,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None,
               quote_all: bool = False) -> str:
     """UTF-8 CSV with a header; inner quotes are doubled so any text round-trips."""
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
@@ -68,13 +68,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: l
     return path
 
 
-def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """UTF-8 CSV with a header and every field in double quotes."""
     return write_csv(df, path, mode=mode, quote_all=True)
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: list[str], order_by: list[str],
-                    mode: str = "overwrite") -> str:
+                    mode: str = "errorifexists") -> str:
     """Store a keyed table: each partition key's rows together, sorted by the clustering key.
 
     Range partitioning keeps a key in one contiguous file range and the sort
@@ -88,7 +88,7 @@ def write_clustered(df: DataFrame, path: str, cluster_by: list[str], order_by: l
 
 
 def write_repartitioned(df: DataFrame, path: str, partitions: int, file_format: str = "parquet",
-                        mode: str = "overwrite") -> str:
+                        mode: str = "errorifexists") -> str:
     """Write after spreading rows evenly over ``partitions`` tasks (one file each)."""
     df.repartition(partitions).write.mode(mode).format(file_format).save(path)
     return path
