@@ -5,10 +5,11 @@ book with country, port, state, mode and visa sections; visa types, visa
 posts, US states, airlines; airports, the international-airport list, ZIP
 codes and city temperatures). Every builder is ``DataFrame -> DataFrame``.
 
-Scale: the arrival records are the only input that grows with the data.
-Every other input is a code list bounded by its code space (hundreds to a
-few thousand rows), so joins against them are planned by Spark's size check
-as broadcast hash joins and the arrival records are never shuffled for them.
+Scale: the arrival records and the city temperature readings grow with the
+data. Every other input is a code list bounded by its code space (hundreds
+to tens of thousands of rows), so joins against them are planned by Spark's
+size check as broadcast hash joins and the arrival records are never
+shuffled for them.
 """
 
 from __future__ import annotations
