@@ -360,3 +360,18 @@ def late_log_rows(log: DataFrame) -> DataFrame:
     return rows.groupBy("file_day").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("late_hours") > 0).alias("late_rows"),
         F.max(F.greatest(F.col("late_hours"), F.lit(0.0))).cast("int").alias("max_late_hours"))
+
+
+def top_played_songs(log: DataFrame, song_files: DataFrame, k: int = 10) -> DataFrame:
+    """(song_id, title, plays): the ``k`` most played songs, ties by song id.
+
+    Each play counts for at most one song (its least matching song id), so a
+    title listed under two ids is never counted twice. Plays are counted per
+    song id with partial aggregation; titles are joined to the ``k`` rows only.
+    """
+    matched = songplay_rows(plays(log), song_files).where(F.col("song_id").isNotNull())
+    counted = matched.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
+    top = counted.orderBy(F.col("plays").desc(), F.col("song_id").asc()).limit(k)
+    titles = dim_songs(song_files).select("song_id", "title")
+    return top.join(titles, "song_id", "left").select("song_id", "title", "plays") \
+              .orderBy(F.col("plays").desc(), F.col("song_id").asc())

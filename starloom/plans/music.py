@@ -473,3 +473,9 @@ def songplay_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that arrived in a later hourly log file than their own hour, per file day."""
     return m.late_log_rows(open_inputs(spark, data_dir)["listen_log"])
+
+
+def top_played_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played songs."""
+    t = open_inputs(spark, data_dir)
+    return m.top_played_songs(t["listen_log"], t["song_files"])

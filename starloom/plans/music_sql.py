@@ -260,3 +260,10 @@ SELECT CAST(file_hour AS DATE) AS file_day, count(*) AS rows,
        CAST(max(greatest(epoch(file_hour) - epoch(event_hour), 0) / 3600) AS INTEGER) AS max_late_hours
 FROM r GROUP BY 1
 """
+
+TOP_PLAYED_SONGS = BASE + f"""
+, counted AS (SELECT song_id, count(*) AS plays FROM first_matched WHERE song_id IS NOT NULL GROUP BY song_id),
+titles AS ({DIM_SONGS})
+SELECT c.song_id, t.title, c.plays FROM counted c LEFT JOIN titles t ON c.song_id = t.song_id
+ORDER BY c.plays DESC, c.song_id LIMIT 10
+"""
