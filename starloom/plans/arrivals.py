@@ -182,7 +182,8 @@ def arrivals_monthly_append(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'arrivals_monthly_append')}/fact_arrivals"
     for _ in range(2):
         append_month(fact, path)
-    return spark.read.parquet(path).select(*m.FACT_COLUMNS)
+    # The declared schema keeps folder values as text (port codes may look numeric).
+    return spark.read.schema(fact.schema).parquet(path).select(*m.FACT_COLUMNS)
 
 
 # Tables of the arrivals warehouse, in the order they are written and checked.

@@ -359,7 +359,7 @@ def run_hourly_load(spark: SparkSession, log_df: DataFrame, song_files: DataFram
 
     fact = _hourly_fact(events, songs)
     write_parquet(fact, f"{root}/songplays", mode="overwrite", partition_by=["load_hour"], replace_partitions=True)
-    stored = spark.read.parquet(f"{root}/songplays")
+    stored = spark.read.schema(fact.schema).parquet(f"{root}/songplays")
 
     dims = {
         "users": m.users_distinct_levels(events),
@@ -370,7 +370,8 @@ def run_hourly_load(spark: SparkSession, log_df: DataFrame, song_files: DataFram
     }
     for name, df in dims.items():
         write_parquet(df, f"{root}/{name}", mode="overwrite")
-    tables = {name: spark.read.parquet(f"{root}/{name}") for name in ("songplays", "users", "songs", "artists", "time")}
+    tables = {"songplays": stored, **{name: spark.read.schema(df.schema).parquet(f"{root}/{name}")
+                                      for name, df in dims.items()}}
     keys = {"songplays": "start_time", "users": "user_id", "songs": "song_id", "artists": "artist_id",
             "time": "start_time"}
     filled = row_count_report(spark, tables).select(
