@@ -29,7 +29,8 @@ def reset_tables(spark: SparkSession, database: str, specs: list[TableSpec], loc
     without deleting anything. With ``drop_existing=False`` only missing
     tables are created and existing ones keep their rows.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    # The namespace lives beside its tables, not in the working folder.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/_namespace'")
     generation = uuid.uuid4().hex[:12]
     made = []
     for spec in specs:
