@@ -14,6 +14,8 @@ shuffled for them.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -179,31 +181,69 @@ def dim_visa_posts(visa_posts: DataFrame) -> DataFrame:
     return visa_posts.select("location", "code")
 
 
-def _valid_port_codes(label_book, airports, intl_airports) -> DataFrame:
-    """Port codes whose state has at least one international-list airport."""
-    airport_states = dim_airports(airports, intl_airports).select("state")
-    return dim_ports(label_book).join(airport_states, "state", "left_semi").select("code")
+class ArrivalsModel:
+    """The arrivals warehouse over one set of inputs; each table is built once, on first use.
+
+    ``inputs`` maps input names (``arrivals``, ``label_book``, ``visa_types``,
+    ``airports``, ``intl_airports`` ...) to DataFrames. Reports that need
+    the fact and a dimension share one plan of each instead of rebuilding
+    the cleaned code lists.
+    """
+
+    def __init__(self, inputs):
+        self.inputs = inputs
+
+    @cached_property
+    def country_rows(self) -> DataFrame:
+        return _country_rows(self.inputs["label_book"])
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        return self.country_rows.groupBy("code").agg(F.min("country").alias("country"))
+
+    @cached_property
+    def ports(self) -> DataFrame:
+        return dim_ports(self.inputs["label_book"])
+
+    @cached_property
+    def airports(self) -> DataFrame:
+        return dim_airports(self.inputs["airports"], self.inputs["intl_airports"])
+
+    @cached_property
+    def valid_port_codes(self) -> DataFrame:
+        """Port codes whose state has at least one international-list airport."""
+        return self.ports.join(self.airports.select("state"), "state", "left_semi").select("code")
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        """Arrival records passing every validity rule, all columns unchanged.
+
+        Rules: matflag and gender present; stripped visatype is a known type;
+        i94mode is 1, 2 or 3; i94cit and i94res are both country codes; i94port
+        is a port code whose state has an international-list airport. All code
+        checks are semi joins, so a NULL fails only its own row.
+        """
+        types = code_list(self.inputs["visa_types"]).select(strip("visatype").alias("_vt"))
+        countries = self.country_rows.select(F.col("code").cast("double").alias("_cc"))
+        ports = self.valid_port_codes.select(F.col("code").alias("_pc"))
+        a = self.inputs["arrivals"]
+        a = a.where(F.col("matflag").isNotNull() & F.col("gender").isNotNull()
+                    & F.col("i94mode").isin(*[float(m) for m in VALID_MODES]))
+        a = a.join(types, strip(a["visatype"]) == types["_vt"], "left_semi")
+        a = a.join(countries, a["i94cit"] == countries["_cc"], "left_semi")
+        a = a.join(countries, a["i94res"] == countries["_cc"], "left_semi")
+        return a.join(ports, a["i94port"] == ports["_pc"], "left_semi")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return fact_arrivals(self.valid)
 
 
 def arrivals_valid(arrivals: DataFrame, visa_types: DataFrame, label_book: DataFrame,
                    airports: DataFrame, intl_airports: DataFrame) -> DataFrame:
-    """Arrival records passing every validity rule, all columns unchanged.
-
-    Rules: matflag and gender present; stripped visatype is a known type;
-    i94mode is 1, 2 or 3; i94cit and i94res are both country codes; i94port
-    is a port code whose state has an international-list airport. All code
-    checks are semi joins, so a NULL fails only its own row.
-    """
-    types = code_list(visa_types).select(strip("visatype").alias("_vt"))
-    countries = country_codes(label_book).select(F.col("code").cast("double").alias("_cc"))
-    ports = _valid_port_codes(label_book, airports, intl_airports).select(F.col("code").alias("_pc"))
-    a = arrivals.where(F.col("matflag").isNotNull() & F.col("gender").isNotNull()
-                       & F.col("i94mode").isin(*[float(m) for m in VALID_MODES]))
-    a = a.join(types, strip(a["visatype"]) == types["_vt"], "left_semi")
-    a = a.join(countries, a["i94cit"] == countries["_cc"], "left_semi")
-    a = a.join(countries, a["i94res"] == countries["_cc"], "left_semi")
-    a = a.join(ports, a["i94port"] == ports["_pc"], "left_semi")
-    return a
+    """Arrival records passing every validity rule (see ``ArrivalsModel.valid``)."""
+    return ArrivalsModel({"arrivals": arrivals, "visa_types": visa_types, "label_book": label_book,
+                          "airports": airports, "intl_airports": intl_airports}).valid
 
 
 def fact_arrivals(valid: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

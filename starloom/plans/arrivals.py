@@ -64,8 +64,12 @@ def label_book_dictionary(spark: SparkSession, data_dir: str, section: str = "i9
     return m.label_book_section(open_inputs(spark, data_dir)["label_book"], section)
 
 
+def _model(spark: SparkSession, data_dir: str) -> m.ArrivalsModel:
+    return m.ArrivalsModel(open_inputs(spark, data_dir))
+
+
 def _valid(t) -> DataFrame:
-    return m.arrivals_valid(t["arrivals"], t["visa_types"], t["label_book"], t["airports"], t["intl_airports"])
+    return m.ArrivalsModel(t).valid
 
 
 def arrivals_valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,38 +96,38 @@ def orphan_fact_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_student_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten countries sending the most student-visa arrivals."""
-    t = open_inputs(spark, data_dir)
-    return m.top_countries(m.fact_arrivals(_valid(t)), m.dim_countries(t["label_book"]), STUDENT_VISAS)
+    model = _model(spark, data_dir)
+    return m.top_countries(model.fact, model.countries, STUDENT_VISAS)
 
 
 def top_tourist_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten countries sending the most business or pleasure visitor-visa arrivals."""
-    t = open_inputs(spark, data_dir)
-    return m.top_countries(m.fact_arrivals(_valid(t)), m.dim_countries(t["label_book"]), VISITOR_VISAS)
+    model = _model(spark, data_dir)
+    return m.top_countries(model.fact, model.countries, VISITOR_VISAS)
 
 
 def top_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten airlines carrying the most arrivals."""
-    t = open_inputs(spark, data_dir)
-    return m.top_airlines(m.fact_arrivals(_valid(t)), t["airline_codes"])
+    model = _model(spark, data_dir)
+    return m.top_airlines(model.fact, model.inputs["airline_codes"])
 
 
 def top_entry_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten port cities where the most travellers arrived."""
-    t = open_inputs(spark, data_dir)
-    return m.top_entry_ports(m.fact_arrivals(_valid(t)), m.dim_ports(t["label_book"]))
+    model = _model(spark, data_dir)
+    return m.top_entry_ports(model.fact, model.ports)
 
 
 def top_visa_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten visa posts whose visas brought the most arrivals."""
-    t = open_inputs(spark, data_dir)
-    return m.top_visa_posts(m.fact_arrivals(_valid(t)), t["visa_posts"])
+    model = _model(spark, data_dir)
+    return m.top_visa_posts(model.fact, model.inputs["visa_posts"])
 
 
 def top_visited_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten destination states named by the most travellers."""
-    t = open_inputs(spark, data_dir)
-    return m.top_visited_states(m.fact_arrivals(_valid(t)), t["us_states"])
+    model = _model(spark, data_dir)
+    return m.top_visited_states(model.fact, model.inputs["us_states"])
 
 
 def top_airport_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,17 +197,18 @@ WAREHOUSE_TABLES = ("fact_arrivals", "dim_visa_types", "dim_airports", "dim_port
 
 def warehouse_tables(t) -> dict[str, tuple[DataFrame, list[str] | None]]:
     """Every warehouse table's rows and partition columns, built from the inputs."""
+    model = m.ArrivalsModel(t)
     return {
-        "fact_arrivals": (m.fact_arrivals(_valid(t)), ["PoE"]),
+        "fact_arrivals": (model.fact, ["PoE"]),
         "dim_visa_types": (m.dim_visa_types(t["visa_types"]), ["visatype"]),
-        "dim_airports": (m.dim_airports(t["airports"], t["intl_airports"]), None),
-        "dim_ports": (m.dim_ports(t["label_book"]), None),
+        "dim_airports": (model.airports, None),
+        "dim_ports": (model.ports, None),
         "dim_zip_codes": (t["zip_codes"], None),
         "dim_temperatures": (m.dim_temperatures(t["city_temperatures"]), None),
         "dim_airlines": (m.dim_airlines(t["airline_codes"]), None),
         "dim_states": (m.dim_states(t["us_states"]), None),
         "dim_visa_posts": (m.dim_visa_posts(t["visa_posts"]), None),
-        "dim_countries": (m.dim_countries(t["label_book"]), None),
+        "dim_countries": (model.countries, None),
     }
 
 
