@@ -60,13 +60,15 @@ def _conform(chunk: pd.DataFrame, schema: StructType, encoding: str) -> pd.DataF
     return pd.DataFrame(out)
 
 
-def read_sas(spark: SparkSession, paths: str | list[str], schema: StructType, chunk_rows: int = 50_000,
+def read_sas(spark: SparkSession, paths: str | list[str], schema: StructType | str, chunk_rows: int = 50_000,
              encoding: str = "latin-1") -> DataFrame:
     """Read SAS files (a folder, glob or list) into ``schema``; columns match by name, any case.
 
     Text is decoded with ``encoding``; blank text and SAS missing values
     become NULL. One task decodes one file, ``chunk_rows`` rows at a time.
     """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     listing = spark.read.format("binaryFile").load(paths).select("path")
     names = sorted(r["path"] for r in listing.collect() if r["path"].lower().endswith(SAS_SUFFIXES))
     if not names:

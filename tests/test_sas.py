@@ -1,0 +1,52 @@
+"""The SAS scanner reads transport files: numbers, zero, missing values and text (made-up rows)."""
+
+import math
+import struct
+
+from starloom.sources.sas import read_sas
+
+HEAD = "HEADER RECORD*******{}HEADER RECORD!!!!!!!{}"
+ZEROS = "000000000000000000000000000000  "
+STAMP = "01JUN19:00:00:00"
+
+
+def card(text: str) -> bytes:
+    return text.ljust(80).encode("ascii")
+
+
+def ibm(value):
+    if value is None:
+        return b"." + bytes(7)
+    if value == 0:
+        return bytes(8)
+    sign = 0x80 if value < 0 else 0
+    mag, exp16 = abs(value), 0
+    while mag >= 1:
+        mag, exp16 = mag / 16, exp16 + 1
+    while mag < 1 / 16:
+        mag, exp16 = mag * 16, exp16 - 1
+    return bytes([sign | (exp16 + 64)]) + int(mag * (1 << 56)).to_bytes(7, "big")
+
+
+def transport_file(rows) -> bytes:
+    out = [card(HEAD.format("LIBRARY ", ZEROS)), card("SAS     SAS     SASLIB  9.4     X64_10PR" + " " * 24 + STAMP),
+           card(STAMP), card(HEAD.format("MEMBER  ", "000000000000000001600000000140  ")),
+           card(HEAD.format("DSCRPTR ", ZEROS)), card("SAS     ROWS    SASDATA 9.4     X64_10PR" + " " * 24 + STAMP),
+           card(STAMP + " " * 64), card(HEAD.format("NAMESTR ", "000000000200000000000000000000  "))]
+    names = b"".join(struct.pack(">hhhh8s40s8shhh2s8shhl52s", kind, 0, width, i + 1, name, b" " * 40, b" " * 8,
+                                 0, 0, 0, b"  ", b" " * 8, 0, 0, pos, bytes(52))
+                     for i, (kind, width, name, pos) in enumerate([(1, 8, b"CICID   ", 0), (2, 4, b"PORT    ", 8)]))
+    out.append(names.ljust(math.ceil(len(names) / 80) * 80))
+    out.append(card(HEAD.format("OBS     ", ZEROS)))
+    data = b"".join(ibm(n) + (p or "").encode("latin-1").ljust(4) for n, p in rows)
+    out.append(data.ljust(math.ceil(len(data) / 80) * 80))
+    return b"".join(out)
+
+
+def test_reads_transport_files(spark, tmp_path):
+    (tmp_path / "a.xpt").write_bytes(transport_file([(1.0, "NYC"), (0.0, None), (None, "LA"), (-2.5, "SFO")]))
+    (tmp_path / "b.xpt").write_bytes(transport_file([(123456789012.0, "BOS")]))
+    (tmp_path / "notes.txt").write_text("not a data file")
+    df = read_sas(spark, str(tmp_path), "cicid double, port string")
+    assert sorted(df.collect(), key=str) == sorted(
+        [(1.0, "NYC"), (0.0, None), (None, "LA"), (-2.5, "SFO"), (123456789012.0, "BOS")], key=str)
