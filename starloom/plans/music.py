@@ -269,7 +269,7 @@ def run_warehouse_load(spark: SparkSession, log_df: DataFrame, song_files: DataF
                        database: str) -> DataFrame:
     """Stage both inputs in bulk, then fill the five music tables set-based.
 
-    Tables live in ``database`` (created if missing) at ``root/<table>``.
+    Tables live in ``database`` (created if missing) in folders below ``root``.
     Staging tables are emptied and reloaded; users are merged (changed
     levels updated, new users inserted); the other tables are inserted.
     """
