@@ -32,3 +32,16 @@ def open_stored(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+
+
+def freeze(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder of the shared storage root and read it back.
+
+    This cuts the lineage like a checkpoint (a lost executor never
+    recomputes, and nondeterministic values stay fixed), and the written
+    table is columnar and compressed.
+    """
+    from starloom.session import run_dir
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

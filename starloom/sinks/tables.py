@@ -49,11 +49,12 @@ def reset_tables(spark: SparkSession, database: str, specs: list[TableSpec], loc
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Overwrite the Parquet table at ``path`` with ``df``, even when ``df`` reads it.
 
-    The new rows are checkpointed first (to the session's checkpoint folder),
-    which cuts their lineage from the old files; only then is the table
-    overwritten.
+    The new rows are first written to a new folder of the shared storage
+    root, which cuts their lineage from the old files; only then is the
+    table overwritten from that copy.
     """
-    frozen = df.checkpoint(eager=True)
+    from starloom.sinks.storage import freeze
+    frozen = freeze(df, "replace")
     writer = frozen.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
