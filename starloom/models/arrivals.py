@@ -411,29 +411,49 @@ def state_name_lookup(arrivals: DataFrame, us_states: DataFrame, default: str =
     return joined.select("cicid", "i94addr", F.coalesce("_name", F.lit(default)).alias("state_name"))
 
 
+# Below this many characters, a score of 100 needs identical normalized text:
+# round(200 * L / (la + lb)) >= 99.5 forces lb == la and L == la while la < 100.
+EXACT_SHORTCUT_MAX_LENGTH = 99
+
+
 def city_fuzzy_match(airports: DataFrame, zip_codes: DataFrame) -> DataFrame:
     """(city, state, match, score): each US airport town's most similar ZIP city in its state.
 
     Candidates are blocked by state: the distinct ZIP-table (city, state)
     list is bounded by geography (tens of thousands of places), so it is
     joined by Spark's size check as a broadcast and the towns are never
-    shuffled for it. Each candidate's character masks are computed once
-    before the join; each (town, candidate) pair then costs one 64-bit update
-    per character. The best pair per town is a ``min_by`` aggregate that
-    combines within the task producing the pairs.
+    shuffled for it.
+
+    Towns whose normalized name (1 to 99 characters) equals a candidate's
+    are settled by an equi-join on (state, normalized name): only identical
+    normalized text can reach the top score of 100, so no other candidate
+    needs scoring. The remaining towns score every same-state candidate:
+    each candidate's character masks are computed once before the join, each
+    pair costs one 64-bit update per character, and the best pair per town is
+    a ``min_by`` aggregate that combines within the task producing the pairs.
     """
     towns = (airports.where((F.col("iso_country") == "US") & F.col("municipality").isNotNull())
              .select(F.col("municipality").alias("city"), F.expr("substr(iso_region, 4)").alias("state"))
-             .distinct())
-    towns = towns.withColumn("_a", chars(normalize_for_match("city")))
+             .distinct()
+             .withColumn("_na", normalize_for_match("city")))
     cands = (code_list(zip_codes).select(F.col("city").alias("match"), F.col("state_id").alias("_state")).distinct()
-             .withColumn("_b", chars(normalize_for_match("match"))))
-    cands = cands.withColumn("_masks", char_masks("_b"))
-    pairs = towns.join(cands, towns["state"] == cands["_state"], "left")
+             .withColumn("_nb", normalize_for_match("match")))
+
+    exact = (towns.where(F.length("_na").between(1, EXACT_SHORTCUT_MAX_LENGTH))
+             .join(cands, (towns["state"] == cands["_state"]) & (towns["_na"] == cands["_nb"]))
+             .groupBy("city", "state").agg(F.min("match").alias("match"))
+             .select("city", "state", "match", F.lit(100).alias("score")))
+
+    rest = towns.join(exact.select("city", "state"), ["city", "state"], "left_anti") \
+                .withColumn("_a", chars("_na"))
+    scored_cands = cands.withColumn("_b", chars("_nb")).withColumn("_masks", char_masks("_b"))
+    pairs = rest.join(scored_cands, rest["state"] == scored_cands["_state"], "left")
     scored = pairs.withColumn("score", F.when(F.col("match").isNotNull(), lcs_score("_a", "_b", "_masks")))
     best = scored.groupBy("city", "state").agg(
         F.min_by(F.struct("match", "score"), F.struct(-F.col("score"), F.col("match"))).alias("_best"))
-    return best.select("city", "state", F.col("_best.match").alias("match"), F.col("_best.score").alias("score"))
+    scored_best = best.select("city", "state", F.col("_best.match").alias("match"),
+                              F.col("_best.score").alias("score"))
+    return exact.unionByName(scored_best)
 
 
 def stay_length(fact: DataFrame) -> DataFrame:
