@@ -9,12 +9,12 @@ from starloom.functions.dates import (
     utc_day,
 )
 from starloom.functions.keys import md5_session_second
-from starloom.functions.numeric import int_text, round_half_even, truncate_or_zero
+from starloom.functions.numeric import int_text, number_text, round_half_even, truncate_or_zero
 from starloom.functions.similarity import lcs_score, normalize_for_match
 from starloom.functions.text import split_last, strip, truncate
 
 __all__ = [
     "calendar_parts", "epoch_ms_to_timestamp", "epoch_ms_to_whole_second", "parse_date_digits",
-    "sas_days_to_date", "utc_day", "md5_session_second", "int_text", "round_half_even",
+    "sas_days_to_date", "utc_day", "md5_session_second", "int_text", "number_text", "round_half_even",
     "truncate_or_zero", "lcs_score", "normalize_for_match", "split_last", "strip", "truncate",
 ]

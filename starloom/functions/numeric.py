@@ -9,6 +9,8 @@ from starloom.functions._util import col
 
 # Integer text: optional sign and decimal digits only ('' and '7.0' are not).
 _INT_TEXT = r"^[+-]?[0-9]+$"
+# Decimal number text: sign, digits with an optional fraction, optional exponent ('NaN' is not).
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def int_text(c, type_name: str = "int") -> Column:
@@ -17,6 +19,12 @@ def int_text(c, type_name: str = "int") -> Column:
     return F.when(c.rlike(_INT_TEXT), c.try_cast(type_name))
 
 
+def number_text(c) -> Column:
+    """Read text as a double; NULL unless it is a plain decimal number (no NaN or infinity)."""
+    c = col(c)
+    return F.when(c.rlike(_NUMBER_TEXT), c.try_cast("double"))
+
+
 def truncate_or_zero(c, type_name: str = "int") -> Column:
     """NULL becomes 0, then the number is truncated toward zero to an integer."""
     return F.coalesce(col(c), F.lit(0.0)).try_cast(type_name)

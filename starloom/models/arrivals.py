@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import (
     int_text,
+    number_text,
     parse_date_digits,
     round_half_even,
     sas_days_to_date,
@@ -139,8 +140,8 @@ def dim_airports(airports: DataFrame, intl_airports: DataFrame) -> DataFrame:
     kept = kept.join(intl, kept["iata_code"] == intl["_iata"], "left_semi")
     coords = F.col("coordinates")
     has_sep = F.instr(coords, ", ") > 0
-    longitude = F.substring_index(coords, ", ", 1).try_cast("double")
-    latitude = F.when(has_sep, F.expr("substr(coordinates, instr(coordinates, ', ') + 2)")).try_cast("double")
+    longitude = number_text(F.substring_index(coords, ", ", 1))
+    latitude = number_text(F.when(has_sep, F.expr("substr(coordinates, instr(coordinates, ', ') + 2)")))
     return kept.select(*airports.columns, longitude.alias("longitude"), latitude.alias("latitude"),
                        F.expr("substr(iso_region, 4)").alias("state"), F.lit("CI").alias("facilities"))
 

@@ -19,6 +19,12 @@ def int_text(expr: str, type_name: str = "INTEGER") -> str:
     return f"(CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS {type_name}) END)"
 
 
+def number_text(expr: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({expr}, "
+            f"'\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+            f"THEN TRY_CAST({expr} AS DOUBLE) END)")
+
+
 def _replace_all(expr: str, olds) -> str:
     for old in olds:
         expr = f"replace({expr}, '{old}', '')"
@@ -57,11 +63,10 @@ dim_ports AS (
 ),
 dim_airports AS (
   SELECT a.*,
-         TRY_CAST(CASE WHEN strpos(coordinates, ', ') > 0
-                       THEN substr(coordinates, 1, strpos(coordinates, ', ') - 1) ELSE coordinates END AS DOUBLE)
+         {number_text("CASE WHEN strpos(coordinates, ', ') > 0 THEN substr(coordinates, 1, strpos(coordinates, ', ') - 1) ELSE coordinates END")}
            AS longitude,
-         TRY_CAST(CASE WHEN strpos(coordinates, ', ') > 0
-                       THEN substr(coordinates, strpos(coordinates, ', ') + 2) END AS DOUBLE) AS latitude,
+         {number_text("CASE WHEN strpos(coordinates, ', ') > 0 THEN substr(coordinates, strpos(coordinates, ', ') + 2) END")}
+           AS latitude,
          substr(iso_region, 4) AS state,
          'CI' AS facilities
   FROM airports a
