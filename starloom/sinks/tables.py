@@ -51,9 +51,14 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
     The new rows are first written to a new folder of the shared storage
     root, which cuts their lineage from the old files; only then is the
-    table overwritten from that copy.
+    table overwritten from that copy. A table not stored yet is written
+    directly.
     """
-    from starloom.sinks.storage import freeze
+    from starloom.sinks.storage import freeze, open_stored
+    if open_stored(df.sparkSession, path) is None:
+        # Nothing stored yet, so the new rows cannot be reading the table.
+        df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
+        return path
     frozen = freeze(df, "replace")
     writer = frozen.write.mode("overwrite")
     if partition_by:
