@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.chat import rotate_perspectives
 from starloom.llm.decontamination import benchmark_overlaps
+from starloom.llm.language import train_language
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_by_retrieval
+from starloom.llm.quality import train_quality
 from starloom.llm.sharding import assign_shards
 from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.session import prepare, run_dir
@@ -56,3 +58,25 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its best match among the benchmark's passages."""
     return benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the good ones outside the held-out fifth."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    learned = docs.where(_fold(5) != 0)
+    trusted = learned.join(labels.where((F.col("quality") == 1) & (_fold(5) != 0)).select("doc_id"), "doc_id", "left_semi")
+    score = train_quality(trusted, learned).score(F.col("text"))
+    return docs.select("doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, learned outside the held-out third."""
+    docs = _table(spark, data_dir, "documents")
+    found = train_language(docs.where(_fold(3) != 1)).predict(F.col("text"))
+    return docs.select("doc_id", (_fold(3) == 1).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
