@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.chat import rotate_perspectives
 from starloom.llm.decontamination import benchmark_overlaps
+from starloom.llm.embedding_duplicates import near_duplicate_vectors
 from starloom.llm.language import train_language
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_by_retrieval
@@ -80,3 +81,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = train_language(docs.where(_fold(3) != 1)).predict(F.col("text"))
     return docs.select("doc_id", (_fold(3) == 1).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the smallest id of its group."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
