@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import bagminhash
 from starloom.llm.components import connected_components
-from starloom.llm.texts import byte_view, shingle_multisets, slices
+from starloom.llm.texts import byte_view, rows_with, shingle_multisets, slices
 from starloom.sinks.storage import freeze
 
 COMPONENTS, ROWS_PER_BAND = 128, 5
@@ -93,8 +93,7 @@ def _mixed_bands(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataF
 def _verified(texts: DataFrame, pairs: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts reach the similarity; every pair is compared once."""
     pairs = freeze(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    used = freeze(texts.join(needed, "id", "left_semi"), "pair-texts")
+    used = freeze(rows_with(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), ["id"]), "pair-texts")
     joined = pairs.join(used.toDF("a", "text_a"), "a").join(used.toDF("b", "text_b"), "b")
     return freeze(joined.select("a", "b", "text_a", "text_b").mapInArrow(
         lambda batches: _similar(batches, size, similarity), "a bigint, b bigint"), "near-links")
@@ -116,8 +115,7 @@ def _links_across(texts: DataFrame, grouped: DataFrame, mixed: DataFrame, size:
     asked = rows.where("group != drawn.group").select(
         "band", F.explode(every).alias("i"), own.alias("j"), F.lit(True).alias("asks"), "id", "group")
     both = freeze(index.union(asked), "open-bands")
-    used = texts.join(both.select("id").distinct(), "id", "left_semi")
-    dealt = both.join(used, "id").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+    dealt = both.join(rows_with(texts, both, ["id"]), "id").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
     return freeze(dealt.mapInArrow(lambda batches: _looked_up(batches, size, similarity),
                                    "a bigint, b bigint").distinct(), "links-across")
 

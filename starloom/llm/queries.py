@@ -14,6 +14,7 @@ from starloom.llm.language import train_language
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_by_retrieval
 from starloom.llm.quality import train_quality
+from starloom.llm.repeated_text import repeated_text_digest
 from starloom.llm.sharding import assign_shards
 from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.session import prepare, run_dir
@@ -86,3 +87,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near duplicates and the smallest id of its group."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document after cutting the passages of 200 bytes or more that occur elsewhere too."""
+    return repeated_text_digest(_table(spark, data_dir, "documents"))

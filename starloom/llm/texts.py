@@ -11,7 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+MOST_BROADCAST_KEYS = 5_000_000
 SLICE_BYTES = 2_000_000
 SLICE_ROWS = 4_000
 _SPACE = np.zeros(256, bool)
@@ -19,6 +22,16 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def rows_with(texts: DataFrame, wanted: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """The rows of ``texts`` whose keys occur in ``wanted``, or with ``left_anti`` those whose keys do not.
+
+    While there are at most ``MOST_BROADCAST_KEYS`` of them, the keys go to the
+    texts, which then need no shuffle; beyond that, both sides are shuffled.
+    """
+    found = wanted.select(*keys).distinct()
+    return texts.join(F.broadcast(found) if wanted.count() <= MOST_BROADCAST_KEYS else found, keys, how)
+
+
 def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and its ``rows + 1`` offsets into them; a null text has no bytes."""
     if isinstance(column, pa.ChunkedArray):
