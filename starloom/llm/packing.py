@@ -41,10 +41,12 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_path: str, window: int = 1024,
     Null texts count as empty: they hold just ``end_id``. Repeated ids are separate documents.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    encoded = freeze(texts.mapInArrow(lambda batches: _encoded(batches, tokenizer_path, end_id),
+    # Most vocabularies fit 16 bits, which halves what is stored between the two passes.
+    kind = "<u2" if max(encoder(tokenizer_path).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    encoded = freeze(texts.mapInArrow(lambda batches: _encoded(batches, tokenizer_path, end_id, kind),
                                       "doc_id bigint, ids binary"), "token-ids")
     # At most one row per token id of the vocabulary, whatever the size of the corpus.
-    rows = encoded.mapInArrow(_term_counts, "term int, n bigint, tokens bigint").groupBy("term").agg(
+    rows = encoded.mapInArrow(lambda batches: _term_counts(batches, kind), "term int, n bigint, tokens bigint").groupBy("term").agg(
         F.sum("n").alias("n"), F.sum("tokens").alias("tokens")).collect()
     frequency = np.zeros(max((r["term"] for r in rows), default=0) + 1)
     n_docs, n_tokens = 1, 0
@@ -54,15 +56,17 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_path: str, window: int = 1024,
         else:
             frequency[r["term"]] = r["n"]
     idf = np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-    return encoded.mapInArrow(lambda batches: _packed(batches, idf, n_tokens / n_docs, window), _PIECE)
+    return encoded.mapInArrow(lambda batches: _packed(batches, kind, idf, n_tokens / n_docs, window), _PIECE)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int,
+             kind: str) -> Iterator[pa.RecordBatch]:
     encode, end = encoder(tokenizer_path).encode, np.uint32(end_id).tobytes()
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
             part = batch.slice(first, 500)
-            ids = [encode(text or "") + end for text in part.column("text").to_pylist()]
+            ids = [np.frombuffer(encode(text or "") + end, "<u4").astype(kind).tobytes()
+                   for text in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
 
@@ -73,13 +77,13 @@ def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[first].astype(np.int64), np.diff(np.concatenate((first, [len(ids)])))
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_counts(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     """Documents per token id in this task; term -1 holds the numbers of documents and of token ids."""
     counts = np.zeros(0, np.int64)
     docs = tokens = 0
     for batch in batches:
         for item in batch.column("ids"):
-            terms, often = _terms(np.frombuffer(item.as_buffer(), "<u4"))
+            terms, often = _terms(np.frombuffer(item.as_buffer(), kind))
             if terms[-1] >= len(counts):
                 counts = np.concatenate((counts, np.zeros(terms[-1] + 1 - len(counts), np.int64)))
             counts[terms] += 1
@@ -91,7 +95,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.append(used * 0, tokens), pa.int64())], ["term", "n", "tokens"])
 
 
-def _packed(batches: Iterator[pa.RecordBatch], idf: np.ndarray, mean_length: float,
+def _packed(batches: Iterator[pa.RecordBatch], kind: str, idf: np.ndarray, mean_length: float,
             window: int) -> Iterator[pa.RecordBatch]:
     """Pack this partition shard by shard; sequence ids start at the partition's own range."""
     sequence = TaskContext.get().partitionId() << 33
@@ -99,7 +103,7 @@ def _packed(batches: Iterator[pa.RecordBatch], idf: np.ndarray, mean_length: flo
     for batch in batches:
         out: list[tuple] = []
         for doc_id, item in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-            ids = np.frombuffer(item.as_py(), "<u4")
+            ids = np.frombuffer(item.as_py(), kind)
             full = len(ids) - len(ids) % window
             for start in range(0, full, window):
                 out.append((doc_id, start, ids[start:start + window], len(ids), sequence, 0))

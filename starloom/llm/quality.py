@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.llm.ngrams import Ngrams
 
 NGRAMS = Ngrams(sizes=(1, 2, 3), bits=12, lower=False)
-POSITIVES, UNLABELLED = 3_000, 6_000
+POSITIVES, UNLABELLED = 2_500, 4_500
 STEPS, RATE, DECAY = 300, 0.05, 1e-3
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MOST_BROADCAST_KEYS = 5_000_000
+MOST_BROADCAST_KEYS = 2_000_000
 SLICE_BYTES = 2_000_000
 SLICE_ROWS = 4_000
 _SPACE = np.zeros(256, bool)
