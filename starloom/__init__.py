@@ -7,7 +7,7 @@ Streaming APIs.
 
 Layout:
 
-* ``sources``   - readers for JSON, CSV, Parquet, code-book JSON and SAS files
+* ``sources``   - readers for JSON, CSV, Parquet, and code-book JSON
 * ``sinks``     - Parquet/CSV writers, table reset and replacement
 * ``functions`` - ``Column -> Column`` helpers (text, dates, ids, similarity)
 * ``operators`` - ``DataFrame -> DataFrame`` building blocks (dedup, joins,

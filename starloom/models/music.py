@@ -193,14 +193,18 @@ def _match(p: DataFrame, songs: DataFrame, how: str, whole_seconds: bool = False
     return p.join(s, cond, how)
 
 
-def songplays_first_match(log: DataFrame, song_files: DataFrame, start: int = 1) -> DataFrame:
-    """One row per play with at most one song (least song id) and dense ids from ``start``."""
+def songplays_first_match(log: DataFrame, song_files: DataFrame, start: int = 1,
+                          carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per play with at most one song (least song id) and dense ids from ``start``.
+
+    ``carry`` names log columns passed through after the fact columns.
+    """
     p = plays(log)
     matched = lookup_first(p, songs_catalog(song_files), ["song", "artist", "length"],
                            ["title", "artist_name", "duration"], ["song_id", "artist_id"],
                            ["song_id", "artist_id"])
-    numbered = dense_ids(matched, "songplay_id", PLAY_ORDER + PLAY_TIE_BREAK, start=start)
-    return numbered.select("songplay_id", *_songplay_columns(epoch_ms_to_timestamp("ts")))
+    return dense_ids(matched, "songplay_id", PLAY_ORDER + PLAY_TIE_BREAK, start=start,
+                     keep=[*_songplay_columns(epoch_ms_to_timestamp("ts")), *carry])
 
 
 def songplays_exact_match(log: DataFrame, song_files: DataFrame) -> DataFrame:
@@ -253,15 +257,17 @@ def songplay_keys(p: DataFrame, id_kind: str, start: int = 1) -> DataFrame:
 
     id_kind: ``serial`` (dense from ``start`` in play order), ``unique`` or ``hash``.
     """
+    start_time = epoch_ms_to_timestamp("ts")
+    columns = [start_time.alias("start_time"), user_id().alias("user_id"), F.col("sessionId").alias("session_id"),
+               F.col("itemInSession").alias("item_in_session")]
+    if id_kind == "serial":
+        return dense_ids(p, "songplay_id", PLAY_ORDER + PLAY_TIE_BREAK, start=start, keep=columns)
     if id_kind == "hash":
         start_time = epoch_ms_to_whole_second("ts")
         keyed = p.withColumn("songplay_id", md5_session_second("sessionId", start_time))
     else:
-        start_time = epoch_ms_to_timestamp("ts")
-        keyed = (dense_ids(p, "songplay_id", PLAY_ORDER + PLAY_TIE_BREAK, start=start) if id_kind == "serial"
-                 else unique_ids(p, "songplay_id"))
-    return keyed.select("songplay_id", start_time.alias("start_time"), user_id().alias("user_id"),
-                        F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"))
+        keyed = unique_ids(p, "songplay_id")
+    return keyed.select("songplay_id", start_time.alias("start_time"), *columns[1:])
 
 
 def song_match_table(song_files: DataFrame) -> DataFrame:
@@ -271,25 +277,28 @@ def song_match_table(song_files: DataFrame) -> DataFrame:
 
 
 def songplay_rows(log_plays: DataFrame, song_files: DataFrame | None = None,
-                  match_table: DataFrame | None = None) -> DataFrame:
+                  match_table: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Plays with at most one matched song, keyed by session and item (for incremental loads).
 
     Pass ``match_table`` (from ``song_match_table``) to reuse one prepared
-    song table across many batches.
+    song table across many batches. ``carry`` names columns of the plays passed through.
     """
     table = match_table if match_table is not None else song_match_table(song_files)
     matched = join_first_match(log_plays, table, ["song", "artist", "length"], ["song_id", "artist_id"])
     return matched.select(epoch_ms_to_timestamp("ts").alias("start_time"), user_id().alias("user_id"), "level",
                           "song_id", "artist_id", F.col("sessionId").alias("session_id"),
                           F.col("itemInSession").alias("item_in_session"), "location",
-                          F.col("userAgent").alias("user_agent"))
+                          F.col("userAgent").alias("user_agent"), *carry)
 
 
 # -------------------------------------------------------------- user batches
 
 def user_plays(log: DataFrame) -> DataFrame:
-    """Plays with an integer user id, named like the users table, plus their order columns."""
-    p = plays(log).withColumn("user_id", user_id()).where(F.col("user_id").isNotNull())
+    """Plays with an integer user id, named like the users table, plus their order columns.
+
+    Repeated rows stay: they cannot change a user's first or last values.
+    """
+    p = log.where(F.col("page") == PLAY_PAGE).withColumn("user_id", user_id()).where(F.col("user_id").isNotNull())
     return p.select("user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
                     "gender", "level", *USER_EVENT_ORDER)
 
@@ -351,15 +360,16 @@ def late_log_rows(log: DataFrame) -> DataFrame:
     """(file_day, rows, late_rows, max_late_hours): events logged in a later hourly file than their hour.
 
     The hour a file covers comes from its name (``.../yyyy-MM-dd/events-HH...``).
+    Events of files whose name holds no such hour count under a NULL day, with no late rows.
     """
     parts = F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})/events-(\d{2})", 0)
-    file_hour = F.to_timestamp(F.regexp_replace(parts, r"/events-", " "), "yyyy-MM-dd HH")
+    file_hour = F.try_to_timestamp(F.regexp_replace(parts, r"/events-", " "), F.lit("yyyy-MM-dd HH"))
     event_hour = F.date_trunc("hour", epoch_ms_to_timestamp("ts"))
     late_hours = (F.unix_seconds(file_hour) - F.unix_seconds(event_hour)) / F.lit(3600)
-    rows = log.where(parts != "").select(F.to_date(file_hour).alias("file_day"), late_hours.alias("late_hours"))
+    rows = log.select(F.to_date(file_hour).alias("file_day"), late_hours.alias("late_hours"))
     return rows.groupBy("file_day").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("late_hours") > 0).alias("late_rows"),
-        F.max(F.greatest(F.col("late_hours"), F.lit(0.0))).cast("int").alias("max_late_hours"))
+        F.max(F.when(F.col("late_hours").isNotNull(), F.greatest("late_hours", F.lit(0.0)))).cast("int").alias("max_late_hours"))
 
 
 def top_played_songs(log: DataFrame, song_files: DataFrame, k: int = 10) -> DataFrame:

@@ -27,9 +27,12 @@ def upsert_columns(stored: DataFrame, batch: DataFrame, key: list[str], order: l
     values and takes the last row's ``updated`` values, even NULL.
     """
     others = [c for c in stored.columns if c not in key and c not in updated]
-    first = first_per_key(batch, key, order, keep=others).withColumn("_in_batch", F.lit(True))
-    last = last_per_key(batch, key, order, keep=updated)
-    batch_rows = first.join(last, key)
+    first, last = F.struct(*others), F.struct(*updated)
+    place = F.struct(*order)
+    batch_rows = batch.groupBy(*key).agg(
+        F.min_by(first, F.struct(place, first)).alias("_first"),
+        F.max_by(last, F.struct(place, last)).alias("_last")).select(
+            *key, "_first.*", "_last.*", F.lit(True).alias("_in_batch"))
     old = stored.withColumn("_stored", F.lit(True))
     merged = old.alias("s").join(batch_rows.alias("b"), key, "full_outer")
     cols = [F.col(k) for k in key]

@@ -166,16 +166,21 @@ def filing_month() -> F.Column:
     return F.format_string("%04d-%02d", F.col("i94yr").cast("int"), F.col("i94mon").cast("int"))
 
 
-def append_month(fact: DataFrame, path: str) -> str:
+def append_month(fact: DataFrame, path: str, months: list[str] | None = None) -> str:
     """Add fact rows (with a ``load_month`` column) to the dataset at ``path``.
 
-    The dataset is partitioned by port, then load month. Dynamic partition
-    overwrite replaces only the (port, month) folders the rows fall in: a
-    rerun of a month replaces its rows instead of adding them twice, and
-    other months stay as they are.
+    The dataset has a folder per load month, partitioned by port inside. A
+    month's folder is replaced whole: a rerun leaves none of its old rows,
+    also at ports that have none any more, and other months stay as they are.
+    ``months`` names the months to replace, also those without rows now; by
+    default those of the rows.
     """
-    return write_parquet(fact, path, mode="overwrite", partition_by=["PoE", "load_month"],
-                         replace_partitions=True)
+    if months is None:
+        months = [r["load_month"] for r in fact.select("load_month").distinct().collect()]
+    for month in months:
+        rows = fact.where(F.col("load_month") == month).drop("load_month")
+        write_parquet(rows, f"{path}/load_month={month}", mode="overwrite", partition_by=["PoE"])
+    return path
 
 
 def arrivals_monthly_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,6 @@ SKEW_PROFILE = " UNION ALL ".join([
     _profile("listen_log", "userId"), _profile("listen_log", "page"), _profile("listen_log", "level"),
     _profile("arrivals", "i94port"), _profile("arrivals", "visatype"), _profile("arrivals", "i94mon", True)])
 
-ARRIVALS_SAS_SCAN = "SELECT * FROM arrivals"
 
 # Exact distinct counts the approximate jobs are held to (within their allowed error).
 SONG_LISTENERS_EXACT = """

@@ -17,7 +17,7 @@ from starloom.operators.quality import constraint_report, enforce, expected_coun
 from starloom.plans._common import open_inputs
 from starloom.session import run_dir
 from starloom.sinks.files import write_parquet
-from starloom.sinks.storage import read_or_empty, stored_max
+from starloom.sinks.storage import freeze, open_stored, read_or_empty, stored_max
 from starloom.sinks.tables import TableSpec, replace_table, reset_tables
 
 log = logging.getLogger(__name__)
@@ -217,16 +217,18 @@ def run_rowwise_load(spark: SparkSession, log_df: DataFrame, song_files: DataFra
 
     Songs, artists and time insert only unseen keys; users keep their first
     names and take the latest level; plays get dense ids continuing after the
-    stored maximum. Log files already loaded (kept in a file list) are
-    skipped, so a rerun over the same files adds no rows.
+    stored maximum. The fact keeps each play's log file and is written last:
+    files it holds are skipped, so a rerun over the same files adds no rows,
+    and a run stopped before that write is simply repeated.
     """
-    paths = {name: f"{root}/{name}" for name in ("songs", "artists", "time", "users", "songplays", "loaded_files")}
+    paths = {name: f"{root}/{name}" for name in ("songs", "artists", "time", "users", "songplays")}
     for name, dim in (("songs", m.dim_songs(song_files)), ("artists", m.dim_artists(song_files))):
         key = dim.columns[0]
         stored = read_or_empty(spark, paths[name], dim.schema)
         write_parquet(dim.join(stored.select(key), key, "left_anti"), paths[name], mode="append")
 
-    loaded = read_or_empty(spark, paths["loaded_files"], StructType([StructField("log_file", StringType())]))
+    fact_schema = StructType([*SONGPLAYS_SCHEMA.fields, StructField("log_file", StringType())])
+    loaded = read_or_empty(spark, paths["songplays"], fact_schema).select("log_file").distinct()
     new_log = log_df.join(loaded, "log_file", "left_anti")
     times = m.dim_time(new_log)
     stored_times = read_or_empty(spark, paths["time"], times.schema)
@@ -235,8 +237,8 @@ def run_rowwise_load(spark: SparkSession, log_df: DataFrame, song_files: DataFra
     load_users_level_upsert(spark, new_log, paths["users"])
 
     start = (stored_max(spark, paths["songplays"], SONGPLAYS_SCHEMA, "songplay_id") or 0) + 1
-    write_parquet(m.songplays_first_match(new_log, song_files, start=start), paths["songplays"], mode="append")
-    write_parquet(new_log.select("log_file").distinct(), paths["loaded_files"], mode="append")
+    write_parquet(m.songplays_first_match(new_log, song_files, start=start, carry=("log_file",)), paths["songplays"],
+                  mode="append")
     return spark.read.schema(SONGPLAYS_SCHEMA).parquet(paths["songplays"])
 
 
@@ -270,8 +272,9 @@ def run_warehouse_load(spark: SparkSession, log_df: DataFrame, song_files: DataF
     """Stage both inputs in bulk, then fill the five music tables set-based.
 
     Tables live in ``database`` (created if missing) in folders below ``root``.
-    Staging tables are emptied and reloaded; users are merged (changed
-    levels updated, new users inserted); the other tables are inserted.
+    Staging tables are emptied and reloaded with the whole input; users are
+    merged (changed levels updated, new users inserted); the other tables
+    are replaced, so a repeated run leaves the same rows.
     """
     staged_events = m.stage_listen_events(log_df, keep_file=True)
     staged_songs = m.stage_song_files(song_files)
@@ -289,7 +292,7 @@ def run_warehouse_load(spark: SparkSession, log_df: DataFrame, song_files: DataF
     merged_users = merge_changed(stored_users, contents.pop("users"), ["user_id"], ["level"]).checkpoint(eager=True)
     merged_users.write.insertInto(f"`{database}`.users", overwrite=True)
     for name, df in contents.items():
-        df.write.insertInto(f"`{database}`.`{name}`")
+        df.write.insertInto(f"`{database}`.`{name}`", overwrite=True)
     return spark.table(f"`{database}`.songplays")
 
 
@@ -345,9 +348,9 @@ def run_hourly_load(spark: SparkSession, log_df: DataFrame, song_files: DataFram
     Each hour is one partition of the fact: loading a set of hours replaces
     exactly those partitions, so rerunning an hour never adds its rows twice
     and a multi-hour run equals running the hours one by one. Late events
-    load with the file they came in. The dimensions are emptied and reloaded
-    each run; the run fails after reporting if any table is empty or has
-    NULL keys.
+    load with the file they came in. Users are added to those stored before;
+    the other dimensions are emptied and reloaded each run. The run fails
+    after reporting if any table is empty or has NULL keys.
     """
     staged = log_df.withColumn("load_hour", log_hour())
     if hours is not None:
@@ -361,8 +364,10 @@ def run_hourly_load(spark: SparkSession, log_df: DataFrame, song_files: DataFram
     write_parquet(fact, f"{root}/songplays", mode="overwrite", partition_by=["load_hour"], replace_partitions=True)
     stored = spark.read.schema(fact.schema).parquet(f"{root}/songplays")
 
+    users = m.users_distinct_levels(events)
+    users = freeze(users.union(read_or_empty(spark, f"{root}/users", users.schema)).distinct(), "hourly-users")
     dims = {
-        "users": m.users_distinct_levels(events),
+        "users": users,
         "songs": m.dim_songs(songs),
         "artists": m.dim_artists(songs),
         "time": m.dim_time(stored.select(F.unix_millis("start_time").alias("ts"), F.lit(m.PLAY_PAGE).alias("page")),
@@ -399,7 +404,8 @@ def backfill_slice(spark: SparkSession, log_df: DataFrame, song_files: DataFrame
     """Load or reload plays of [start, end) into the day-partitioned fact at ``path``.
 
     Whole days touching the interval are rebuilt, so each replaced day
-    partition stays complete; partitions of other days are kept.
+    partition stays complete; one without plays any more is emptied.
+    Partitions of other days are kept.
     """
     day_start = _dt.datetime.combine(start.date(), _dt.time(), _dt.timezone.utc)
     day_end = _dt.datetime.combine(end.date(), _dt.time(), _dt.timezone.utc)
@@ -407,6 +413,14 @@ def backfill_slice(spark: SparkSession, log_df: DataFrame, song_files: DataFrame
         day_end += _dt.timedelta(days=1)
     window = log_df.where((F.col("ts") >= F.lit(epoch_ms(day_start))) & (F.col("ts") < F.lit(epoch_ms(day_end))))
     rows = m.songplay_rows(m.plays(window), song_files).withColumn("day", F.to_date("start_time"))
+    stored = open_stored(spark, path)
+    inside = (F.col("day") >= F.lit(day_start.date())) & (F.col("day") < F.lit(day_end.date()))
+    rows = freeze(rows, "backfill")
+    if stored is not None:
+        # At most one row per day of the interval.
+        emptied = stored.where(inside).select("day").distinct().join(rows.select("day").distinct(), "day", "left_anti")
+        for day in emptied.collect():
+            rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day['day']}")
     return write_parquet(rows, path, mode="overwrite", partition_by=["day"], replace_partitions=True)
 
 

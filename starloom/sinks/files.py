@@ -77,11 +77,12 @@ def write_clustered(df: DataFrame, path: str, cluster_by: list[str], order_by: l
                     mode: str = "errorifexists") -> str:
     """Store a keyed table: each partition key's rows together, sorted by the clustering key.
 
-    Range partitioning keeps a key in one contiguous file range and the sort
-    makes Parquet row-group statistics tight, so a lookup by key reads only
-    the row groups that can hold it.
+    Range partitioning keeps a key in one contiguous range of files and the
+    sort makes Parquet row-group statistics tight, so a lookup by key reads
+    only the row groups that can hold it. Ranges follow both keys, so a key
+    with very many rows spreads over several tasks.
     """
-    (df.repartitionByRange(*cluster_by)
+    (df.repartitionByRange(*cluster_by, *order_by)
        .sortWithinPartitions(*cluster_by, *order_by)
        .write.mode(mode).parquet(path))
     return path

@@ -1,4 +1,4 @@
-"""Readers: input table folders, JSON, CSV, code-book JSON, Parquet and SAS files."""
+"""Readers: input table folders, JSON, CSV, code-book JSON and Parquet."""
 
 from starloom.sources.files import (
     read_csv,

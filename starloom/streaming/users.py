@@ -5,12 +5,9 @@ keeps, per user, the earliest play's names and gender and the latest play's
 level, where earliest and latest follow (ts, sessionId, itemInSession,
 log_file), not arrival order. A late play older than the stored latest
 therefore never changes the level. Each micro-batch emits the users it
-changed (update mode) and ``foreachBatch`` replaces those users' rows in the
-users table; replaying a batch replaces them with the same rows again.
-
-The users table is stored in hash buckets of the user id, and a batch
-rewrites only the buckets holding a changed user (dynamic partition
-overwrite), so a batch costs its changed users' buckets, not the table.
+changed (update mode) into a ``batch_id=<n>`` folder of its own, so a batch costs
+its changed users, not the table, and a replayed batch replaces itself. A
+user's row is the one of the newest batch that holds it.
 """
 
 from __future__ import annotations
@@ -21,9 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.models import music as m
-from starloom.sinks.storage import read_or_empty
-
-USER_BUCKETS = 64
+from starloom.operators.dedup import last_per_key
+from starloom.sinks.files import write_parquet
 
 
 def user_state(events: DataFrame) -> DataFrame:
@@ -38,30 +34,19 @@ def user_state(events: DataFrame) -> DataFrame:
     return agg.select("user_id", "first.first_name", "first.last_name", "first.gender", "level")
 
 
-def user_bucket(buckets: int = USER_BUCKETS):
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-
-
-def users_batch_writer(target: str, buckets: int = USER_BUCKETS):
-    """foreachBatch function replacing the changed users' rows in their buckets of the users table."""
+def users_batch_writer(target: str):
+    """foreachBatch function writing the changed users into the batch's own folder."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.withColumn("bucket", user_bucket(buckets))
-        touched = changed.select("bucket").distinct()
-        stored = read_or_empty(spark, target, changed.schema)
-        kept = (stored.join(touched, "bucket", "left_semi")
-                .join(changed.select("user_id"), "user_id", "left_anti"))
-        frozen = kept.unionByName(changed).checkpoint(eager=True)
-        (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(target))
+        write_parquet(changed, f"{target}/batch_id={batch_id}", mode="overwrite")
 
     return write
 
 
 def read_users(spark: SparkSession, target: str) -> DataFrame:
-    """The users table maintained by the stream (without its bucket column)."""
-    return spark.read.parquet(target).drop("bucket")
+    """The users table maintained by the stream: each user's newest row."""
+    return last_per_key(spark.read.parquet(target), ["user_id"], ["batch_id"],
+                        keep=["first_name", "last_name", "gender", "level"])
 
 
 def start_users_stream(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
