@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -11,7 +12,11 @@ from tokenizers import Tokenizer
 # White space that tokenizers see and the splits below do not, and marks that may be special tokens.
 _UNUSUAL = re.compile(r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]"
                       r"|<\||  | \n|\n\n|\n ")
-MOST_WORDS = 500_000
+# Byte-level models see each byte as a letter: printable ones as they are, the others from U+0100 on, in order.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(_HIDDEN)}
+MOST_WORDS = 1_000_000
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 
 
 class WordEncoder(dict):
@@ -26,14 +31,34 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.marks: dict[str, bytes] = {}
+        # How the tokenizer hands a plain word to its model: found by trial, else words take the long way.
+        self.form = next((form for form in (lambda w: " " + w, str.lower) if all(
+            self._plain(w, form) == self.whole(" " + w) for w in ("word", "Token", "UPPER", "Éclair", "straße"))), None)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _plain(self, word: str, form) -> bytes:
+        """The ids of one word of Latin letters, straight from the model."""
+        seen = form(word).encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(seen)]).tobytes()
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MOST_WORDS:
             self.clear()
-        ids = self[word] = self.whole(word if word[:1] == "\n" else " " + word)
+            self.marks.clear()
+        stem = word.rstrip(_MARKS)
+        if stem != word and stem[-1:].isalpha():
+            # Marks after a letter are always tokens of their own.
+            marks = word[len(stem):]
+            ids = self[stem] + (self.marks.get(marks) or self.marks.setdefault(marks, self.whole(marks)))
+        elif self.form and word.isalpha() and max(word) < "\u0250":
+            ids = self._plain(word, self.form)
+        else:
+            ids = self.whole(word if word[:1] == "\n" else " " + word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
