@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# White space that tokenizers see and the splits below do not, and marks that may be special tokens.
-_UNUSUAL = re.compile(r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]"
-                      r"|<\||  | \n|\n\n|\n ")
+# White space beyond single spaces and line breaks, and marks that may be special tokens.
+_UNUSUAL = ("  ", " \n", "\n ", "\n\n", "<|")
 # Byte-level models see each byte as a letter: printable ones as they are, the others from U+0100 on, in order.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(_HIDDEN)}
@@ -63,10 +61,13 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
-        if not text or _UNUSUAL.search(text):
+        if not text or any(mark in text for mark in _UNUSUAL):
             return self.whole(text)
-        first, *words = text.replace("\n", " \n").split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, words))
+        words = text.replace("\n", " \n").split(" ")
+        # Any other white space makes more words than there are pieces.
+        if len(text.split()) + text[0].isspace() + text[-1].isspace() != len(words):
+            return self.whole(text)
+        return self.whole(words[0]) + b"".join(map(self.__getitem__, words[1:]))
 
 
 @lru_cache(maxsize=4)
