@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -31,29 +30,34 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.marks: dict[str, bytes] = {}
-        # How the tokenizer hands a plain word to its model: found by trial, else words take the long way.
-        self.form = next((form for form in (lambda w: " " + w, str.lower) if all(
+        self.id_bytes = [k.to_bytes(4, "little") for k in range(self.tokenizer.get_vocab_size())]
+        # How the tokenizer hands a plain word to its model (what precedes it, and in which case): found by trial,
+        # else words take the long way.
+        self.form = next((form for form in ((chr(_BYTE_LETTERS[32]), str), ("", str.lower)) if all(
             self._plain(w, form) == self.whole(" " + w) for w in ("word", "Token", "UPPER", "Éclair", "straße"))), None)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _plain(self, word: str, form) -> bytes:
+    def _plain(self, word: str, form: tuple) -> bytes:
         """The ids of one word of Latin letters, straight from the model."""
-        seen = form(word).encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return array("I", [token.id for token in self.model.tokenize(seen)]).tobytes()
+        before, cased = form
+        word = cased(word)
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        id_bytes = self.id_bytes
+        return b"".join([id_bytes[token.id] for token in self.model.tokenize(before + word)])
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MOST_WORDS:
             self.clear()
             self.marks.clear()
-        stem = word.rstrip(_MARKS)
-        if stem != word and stem[-1:].isalpha():
+        if self.form and word.isalpha() and (word.isascii() or max(word) < "\u0250"):
+            ids = self._plain(word, self.form)
+        elif (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalpha():
             # Marks after a letter are always tokens of their own.
             marks = word[len(stem):]
             ids = self[stem] + (self.marks.get(marks) or self.marks.setdefault(marks, self.whole(marks)))
-        elif self.form and word.isalpha() and max(word) < "\u0250":
-            ids = self._plain(word, self.form)
         else:
             ids = self.whole(word if word[:1] == "\n" else " " + word)
         self[word] = ids
