@@ -43,6 +43,30 @@ def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_changes(open_inputs(spark, data_dir)["listen_log"])
 
 
+def profiles(log: DataFrame) -> DataFrame:
+    """One row per listener over all events: latest level, first and last event, activity, plays and reactions.
+
+    Rows repeated whole count once. Everything is one aggregate per user, combined in each task first, so a
+    very active user is not gathered anywhere.
+    """
+    page, play = F.col("page"), F.col("page") == music.PLAY_PAGE
+    known = F.col("artist").isNotNull() & F.col("song").isNotNull()
+    return _users(log.distinct()).groupBy("user_id").agg(
+        F.max_by("level", F.struct(*EVENT_ORDER)).alias("level"),
+        epoch_ms_to_timestamp(F.min("ts")).alias("first_seen"), epoch_ms_to_timestamp(F.max("ts")).alias("last_seen"),
+        F.count_distinct(F.to_date(epoch_ms_to_timestamp("ts"))).alias("active_days"),
+        F.count_distinct("sessionId").alias("sessions"), F.count_if(play).alias("plays"),
+        F.coalesce(F.sum(F.when(play, F.col("length"))), F.lit(0.0)).alias("listened_seconds"),
+        F.count_distinct(F.when(play & known, F.struct("artist", "song"))).alias("songs"),
+        F.count_if(page == "Thumbs Up").alias("thumbs_up"), F.count_if(page == "Thumbs Down").alias("thumbs_down"),
+        F.bool_or(page == "Cancellation Confirmation").alias("cancelled"))
+
+
+def listener_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per listener from the whole activity log, for churn and marketing analysis."""
+    return profiles(open_inputs(spark, data_dir)["listen_log"])
+
+
 def retention(log: DataFrame) -> DataFrame:
     """(cohort_week, weeks_later, cohort_users, users, share) by the week of each listener's first play."""
     week = F.to_date(F.date_trunc("week", epoch_ms_to_timestamp("ts"))).alias("week")

@@ -7,6 +7,19 @@ WITH e AS (SELECT TRY_CAST(userId AS INTEGER) AS user_id, ts, level, lag(level)
 SELECT user_id, make_timestamp(ts * 1000) AS changed_at, before AS from_level, level AS to_level
 FROM e WHERE before <> level"""
 
+LISTENER_PROFILES = """
+WITH e AS (SELECT DISTINCT *, TRY_CAST(userId AS INTEGER) AS user_id FROM listen_log WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL),
+     l AS (SELECT user_id, level FROM e QUALIFY row_number() OVER (
+             PARTITION BY user_id ORDER BY ts DESC, sessionId DESC, itemInSession DESC, log_file DESC, level DESC) = 1),
+     s AS (SELECT user_id, count(*) AS songs FROM (SELECT DISTINCT user_id, artist, song FROM e
+             WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL) GROUP BY user_id)
+SELECT user_id, any_value(l.level) AS level, make_timestamp(min(ts) * 1000) AS first_seen, make_timestamp(max(ts) * 1000) AS last_seen,
+       count(DISTINCT make_timestamp(ts * 1000)::DATE) AS active_days, count(DISTINCT sessionId) AS sessions,
+       count(*) FILTER (page = 'NextSong') AS plays, coalesce(sum(length) FILTER (page = 'NextSong'), 0)::DOUBLE AS listened_seconds,
+       coalesce(any_value(s.songs), 0) AS songs, count(*) FILTER (page = 'Thumbs Up') AS thumbs_up,
+       count(*) FILTER (page = 'Thumbs Down') AS thumbs_down, bool_or(page = 'Cancellation Confirmation') AS cancelled
+FROM e JOIN l USING (user_id) LEFT JOIN s USING (user_id) GROUP BY user_id"""
+
 WEEKLY_LISTENER_RETENTION = """
 WITH a AS (SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS u, date_trunc('week', make_timestamp(ts * 1000))::DATE AS w
            FROM listen_log WHERE page = 'NextSong' AND TRY_CAST(userId AS INTEGER) IS NOT NULL),

@@ -14,6 +14,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A JSON object that names a key twice is still read; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 INPUT_TABLES = ("song_files", "listen_log", "arrivals", "city_temperatures", "label_book", "visa_types",
-                "visa_posts", "us_states", "airline_codes", "airports", "intl_airports", "zip_codes")
+                "visa_posts", "us_states", "airline_codes", "airports", "intl_airports", "zip_codes", "event_lines")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
