@@ -12,7 +12,7 @@ from starloom.llm.hnsw import LINKS, SmallWorld
 from starloom.sinks.storage import freeze
 
 SHARDS, SHARD_VECTORS, BLOCK_VECTORS = 4, 50_000, 20_000
-FIRST_BEAM, AUDITED, LEAST_RECALL = 24, 100, 0.995
+FIRST_BEAM, LAST_BEAM, SAMPLED, AUDITED, LEAST_RECALL = 24, 192, 1_000, 50, 0.995
 _INDEX = pa.schema([("dim", pa.int32()), ("shard", pa.int32()), ("ids", pa.binary()), ("copies", pa.binary()),
                     ("vectors", pa.binary()), ("sizes", pa.binary()), ("links", pa.binary())])
 _FOUND = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
@@ -26,7 +26,10 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str
     Vectors are dealt to shards by a hash of their ids, and each shard builds a
     graph. Every vector asks every shard, in blocks. A sample of each block is
     audited against all vectors of the shard, and the beam doubles until 99.5 %
-    of the sample's links are found. Links are verified in double precision.
+    of the sampled vectors have all their links. Vectors with few and with many
+    links are audited apart, so a large group cannot hide what small ones miss.
+    Where no beam up to ``LAST_BEAM`` is enough, the block is compared with the
+    whole shard. Links are verified in double precision.
 
     Equal vectors take part once and count as often as they occur. A task
     returns the number of links per vector and a spanning star per group, so a
@@ -99,12 +102,12 @@ def _searched(asked: pa.Table, offered: pa.Table, cosine: float) -> pa.Table:
                        np.split(links, np.cumsum(np.frombuffer(stored["sizes"], np.int64))[:-1]))
     ids, queries = asked.column("id").to_numpy(), _unit(asked)
 
-    audited = queries[::max(1, len(queries) // AUDITED)]
-    expected = np.count_nonzero(audited @ graph.vectors.T >= cosine)
+    sample, expected, sizes = _audit(ids, queries, nodes, graph, cosine)
     beam = FIRST_BEAM
-    while beam < len(nodes) and len(graph.within(audited, cosine, beam)[0]) < LEAST_RECALL * expected:
+    while beam <= LAST_BEAM and not _complete(graph.within(queries[sample], cosine, min(beam, len(nodes))), expected, sizes):
         beam *= 2
-    query, node = graph.within(queries, cosine, min(beam, len(nodes)))
+    query, node = (graph.within(queries, cosine, min(beam, len(nodes))) if beam <= LAST_BEAM
+                   else _compared(graph, queries, cosine))
     other = ids[query] != nodes[node]
     query, node = query[other], node[other]
     number = np.bincount(query, copies[node], len(ids)).astype(np.int64)
@@ -124,3 +127,42 @@ def _searched(asked: pa.Table, offered: pa.Table, cosine: float) -> pa.Table:
         root = after
     return pa.table([np.concatenate([ids, known]), np.concatenate([number, np.zeros(len(known), np.int64)]),
                      np.concatenate([ids, known[root]])], schema=_FOUND)
+
+
+def _audit(ids: np.ndarray, queries: np.ndarray, nodes: np.ndarray, graph: SmallWorld,
+           cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Queries to audit, a table of the nodes that each must find, and the size class of each.
+
+    A class holds the queries whose numbers of links have equally many binary
+    digits; up to ``AUDITED`` of each are taken. A query's match with itself is no link.
+    """
+    sample = np.arange(0, len(queries), max(1, len(queries) // SAMPLED))
+    chosen, expected, sizes, taken = [], [], [], {}
+    for first in range(0, len(sample), 100):
+        part = sample[first:first + 100]
+        # The margin leaves out cosines that rounding may put on either side of the threshold.
+        near = (queries[part] @ graph.vectors.T >= cosine + 1e-12) & (ids[part][:, None] != nodes)
+        for query, row, links in zip(part, near, near.sum(axis=1)):
+            size = int(links).bit_length()
+            if size and taken.get(size, 0) < AUDITED:
+                taken[size] = taken.get(size, 0) + 1
+                chosen.append(query)
+                expected.append(row)
+                sizes.append(size)
+    return (np.array(chosen, np.int64), np.array(expected, bool).reshape(-1, len(nodes)), np.array(sizes, np.int64))
+
+
+def _complete(found: tuple[np.ndarray, np.ndarray], expected: np.ndarray, sizes: np.ndarray) -> bool:
+    """Whether in every size class enough queries have found all their links."""
+    missed = expected.copy()
+    missed[found] = False
+    whole = ~missed.any(axis=1)
+    return all(whole[sizes == size].mean() >= LEAST_RECALL for size in np.unique(sizes))
+
+
+def _compared(graph: SmallWorld, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """All (query, node) pairs with at least this cosine, without the graph's links."""
+    pairs = [np.stack(np.nonzero(queries[k:k + 100] @ graph.vectors.T >= cosine)) + [[k], [0]]
+             for k in range(0, len(queries), 100)]
+    query, node = np.hstack(pairs)
+    return query, node

@@ -5,11 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starloom.llm import bagminhash
+from starloom.llm import bagminhash, embedding_duplicates
 from starloom.llm.components import connected_components
 from starloom.llm.embedding_duplicates import near_duplicate_vectors
+from starloom.llm.hnsw import LINKS
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.repeated_text import repeated_text_digest, without_repeated_text
 
@@ -104,3 +106,19 @@ def test_embedding_links_match_brute_force(spark):
     near = unit @ unit.T >= 0.95
     root = roots(range(len(rows)), lambda i, j: near[i, j])
     assert got == {**{k: (near[k].sum() - 1, root[k], root[k] == k) for k in vectors}, **{k: (0, k, True) for k in odd}}
+
+
+def test_large_group_does_not_hide_missed_links_of_small_ones():
+    rng = np.random.default_rng(9)
+    pairs = np.repeat(rng.normal(size=(300, 16)), 2, axis=0)
+    rows = np.concatenate([rng.normal(size=16) + rng.normal(0, 0.01, (600, 16)), pairs + rng.normal(0, 0.01, pairs.shape)])
+    table = pa.table({"id": np.arange(1200), "copies": np.ones(1200, np.int64), "v": pa.array(rows.tolist()),
+                      "shard": np.zeros(1200, np.int32)})
+    index = embedding_duplicates._indexed(table).to_pylist()[0]
+    # A graph whose links lead to the large group only.
+    ids, links = np.frombuffer(index["ids"], np.int64), np.frombuffer(index["links"], np.int32).reshape(-1, LINKS)
+    index["links"] = np.where((links >= 0) & (ids[links] < 600), links, -1).astype(np.int32).tobytes()
+    found = embedding_duplicates._searched(table, pa.Table.from_pylist([index], schema=embedding_duplicates._INDEX), 0.95)
+    number = np.bincount(found["id"].to_numpy(), found["links"].to_numpy())
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    assert (number == (unit @ unit.T >= 0.95).sum(axis=1) - 1).all()
