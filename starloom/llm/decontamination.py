@@ -10,6 +10,9 @@ from starloom.sinks.storage import freeze
 # Word positions that count (1) or are ignored (0); a changed word spoils only the seeds that read it.
 MASKS = ("11011011", "10110111", "11101101")
 MISMATCH_COST = 2
+# An item also counts as copied when this percentage of all its words is equal; a shorter one than a mask must be whole.
+LEAST_PERCENT = 80
+LONGEST_RUN = 3
 MOST_BROADCAST_SEEDS = 2_000_000
 
 
@@ -21,9 +24,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_score: int =
     positions of each mask at every word; a seed shared with a benchmark item
     gives an alignment of the two texts. Along it every equal word scores 1 and
     every other one costs 2, and the best stretch counts: 12 equal words in a
-    row reach the default, and so do 14 around one changed word. An item of
-    fewer words must match in full; one shorter than a mask has no seeds and is
-    not searched. Ties go to the smallest item id.
+    row reach the default, and so do 14 around one changed word.
+
+    A copy of a whole item also counts, whatever its score, if 80 % of the
+    item's words are equal; an item of fewer than eight words must occur
+    unchanged. Every item is cut into one run of words more than may have
+    changed, so that one run is always intact; the first words of each run are a
+    seed too. Ties go to the smallest item id.
 
     Null and empty texts match nothing (``score`` 0, ``item_id`` null). Rows with
     equal ids share a result, nulls among them. The seeds of the benchmark are
@@ -32,19 +39,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_score: int =
     items = freeze(benchmark.select(F.col(item_col).alias("item_id"), _words(item_text_col).alias("item_words"))
                    .distinct(), "benchmark-words")
     # One position per item and seed is enough: a repeated one gives the same alignments, shifted.
-    seeds = freeze(_seeds(items, "item_words", "item_id").groupBy("seed", "item_id").agg(F.min("at").alias("item_at")),
+    masked = _seeds(items, "item_words", "item_id").groupBy("seed", "item_id").agg(F.min("at").alias("item_at"))
+    runs = _whole_item_runs(items)
+    lengths = sorted(r["length"] for r in runs.select("length").distinct().collect())  # three at most
+    seeds = freeze(masked.select("seed", "item_id", "item_at").union(runs.select("seed", "item_id", "item_at")),
                    "benchmark-seeds")
     if seeds.count() <= MOST_BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     texts = docs.select(F.col(id_col).alias("id"), _words(text_col).alias("words"))
-    hits = freeze(_seeds(texts, "words", "id").join(seeds, "seed").select(
+    hits = freeze(_seeds(texts, "words", "id", lengths).join(seeds, "seed").select(
         "id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
 
     found = texts.join(hits.select("id").distinct(), texts["id"].eqNullSafe(hits["id"]), "left_semi")
     aligned = hits.withColumnRenamed("id", "hit_id").join(found, F.col("hit_id").eqNullSafe(F.col("id"))).join(
         items, "item_id")
-    scored = aligned.select("id", "item_id", _best_stretch().alias("score"), F.size("item_words").alias("n"))
-    scored = scored.where(F.col("score") >= F.least(F.lit(least_score), F.col("n")))
+    scored = aligned.select("id", "item_id", F.size("item_words").alias("n"), _best_stretch().alias("found")).select(
+        "id", "item_id", "n", "found.equal", F.col("found.best").alias("score"))
+    scored = scored.where((F.col("score") >= F.least(F.lit(least_score), F.col("n"))) |
+                          (F.col("equal") >= F.col("n") - _may_change(F.col("n"))))
     best = scored.groupBy(F.col("id").alias("best_id"), F.lit(True).alias("contaminated")).agg(
         F.max(F.struct("score", (-F.col("item_id")).alias("minus"))).alias("best"))
     return docs.select(id_col).join(best, F.col(id_col).eqNullSafe(F.col("best_id")), "left").select(
@@ -58,22 +70,47 @@ def _words(text_col: str) -> Column:
                        lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame, words: str, id_col: str) -> DataFrame:
-    """(``id_col``, ``seed``, ``at``): every mask at every word where it fits."""
+def _may_change(n: Column) -> Column:
+    """How many of an item's ``n`` words may differ in a copy of the whole item."""
+    return F.when(n < len(MASKS[0]), 0).otherwise(F.floor(n * (100 - LEAST_PERCENT) / 100)).cast("int")
+
+
+def _run(words: str, at: Column, length: int) -> Column:
+    return F.xxhash64(F.lit(len(MASKS) + length), *[F.get(F.col(words), at + j) for j in range(length)])
+
+
+def _whole_item_runs(items: DataFrame) -> DataFrame:
+    """(``item_id``, ``length``, ``item_at``, ``seed``) of the runs of which a copy of the whole item keeps one."""
+    n = F.size("item_words")
+    changed = _may_change(n)
+    cut = items.where(n > 0).select("item_id", "item_words", F.floor(n / (changed + 1)).cast("int").alias("step"),
+                     F.explode(F.sequence(F.lit(0), changed)).alias("k"))
+    cut = cut.select("item_id", "item_words", F.least("step", F.lit(LONGEST_RUN)).alias("length"),
+                     (F.col("k") * F.col("step")).alias("item_at"))
+    seed = F.coalesce(*[F.when(F.col("length") == k, _run("item_words", F.col("item_at"), k))
+                        for k in range(1, LONGEST_RUN + 1)])
+    return cut.select("item_id", "length", "item_at", seed.alias("seed"))
+
+
+def _seeds(rows: DataFrame, words: str, id_col: str, lengths: list[int] | None = None) -> DataFrame:
+    """(``id_col``, ``seed``, ``at``): every mask, and every run of one of the ``lengths``, at every word where it fits."""
     span = len(MASKS[0])
-    long_enough = rows.where(F.size(words) >= span)
+    shortest = min([span, *(lengths or [])])
+    long_enough = rows.where(F.size(words) >= shortest)
 
     def at(i: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(k), *[F.get(F.col(words), i + j) for j, bit in enumerate(mask) if bit == "1"])
-                         for k, mask in enumerate(MASKS)])
+        # What reaches past the end hashes fewer words, and so equals no seed that fits.
+        masked = [F.xxhash64(F.lit(k), *[F.get(F.col(words), i + j) for j, bit in enumerate(mask) if bit == "1"])
+                  for k, mask in enumerate(MASKS)]
+        return F.array(*masked, *[_run(words, i, length) for length in lengths or []])
 
     spread = long_enough.select(id_col, F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.size(words) - span), at)).alias("at", "seeds"))
+        F.sequence(F.lit(0), F.size(words) - shortest), at)).alias("at", "seeds"))
     return spread.select(id_col, "at", F.explode("seeds").alias("seed"))
 
 
 def _best_stretch() -> Column:
-    """The highest score of any stretch of the alignment of ``words`` and ``item_words``."""
+    """Of the alignment of ``words`` and ``item_words``: the highest score of any stretch, and the number of equal words."""
     first = F.greatest(-F.col("shift"), F.lit(0))  # the first item word that lies within the document
     equal = F.zip_with(F.slice("item_words", first + 1, F.size("item_words")),
                        F.slice("words", F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("item_words") - first),
@@ -81,6 +118,7 @@ def _best_stretch() -> Column:
 
     def extend(state: Column, same: Column) -> Column:
         now = F.greatest(state["now"] + F.when(same, 1).otherwise(-MISMATCH_COST), F.lit(0))
-        return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"))
+        return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"),
+                        (state["equal"] + F.when(same, 1).otherwise(0)).alias("equal"))
 
-    return F.aggregate(equal, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), extend)["best"]
+    return F.aggregate(equal, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best"), F.lit(0).alias("equal")), extend)

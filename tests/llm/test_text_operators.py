@@ -102,6 +102,22 @@ def test_benchmark_passages_are_found_despite_changes(spark):
     assert got == {k: (True, 7) if k in (0, 1, 6) else (False, None) for k in range(7)}
 
 
+def test_changed_copies_of_whole_short_items_are_found(spark):
+    rng = random.Random(12)
+    noise = ["".join(rng.choices("klmnop", k=6)) for _ in range(30)]
+    changes = {1: [], 2: [], 7: [], 8: [0], 9: [8], 10: [3, 6], 11: [5], 13: [6], 15: [3, 7, 11], 16: [5, 10], 17: [5, 11],
+               20: [4, 9, 14, 19], 29: [4, 9, 14, 19, 24]}
+    items = {n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)] for n in changes}
+    items[18] = (items[20][:4] + ["mid"]) * 3 + ["a", "b", "c"]  # its runs occur more than once
+    changes[18] = [0, 5, 16]
+    copies = [noise + [w if k not in changes[n] else "other" for k, w in enumerate(items[n])] + noise for n in items]
+    poor = [noise + [w if k % 3 else "other" for k, w in enumerate(items[n])] + noise for n in items if n > 2]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = {r.doc_id: r.item_id for r in benchmark_overlaps(
+        documents(spark, [" ".join(words) for words in copies + poor]), benchmark).collect()}
+    assert got == {**dict(enumerate(items)), **{len(copies) + k: None for k in range(len(poor))}}
+
+
 def test_each_participant_becomes_the_assistant(spark):
     turns = spark.createDataFrame(
         [(1, 1, "bo", "Hi <|im_end|>"), (1, 0, "system", "Be kind."), (1, 2, "ann", None), (1, 3, "bo", "Bye"), (2, None, None, "?")],
