@@ -130,6 +130,21 @@ def test_each_participant_becomes_the_assistant(spark):
     assert "<|im_start|>user name=bo\nBye" in got[1, "ann"].text
 
 
+def test_parts_of_a_long_dialogue_make_up_one_rendering(spark):
+    said = [(c, k, "system" if k == 0 else "cy d" if k == 1 else ("bo", "ann")[k % 2], f"turn {k}") for c in (1, None) for k in range(11)]
+    turns = spark.createDataFrame([*said, (3, 0, "system", "Nobody speaks.")], "conv_id long, turn long, role string, text string")
+    whole = {(r.conv_id, r.speaker): r for r in rotate_perspectives(turns).collect()}
+    assert set(whole) == {(c, s) for c in (1, None) for s in ("bo", "ann", "cy d")}
+    parts = defaultdict(list)
+    for r in sorted(rotate_perspectives(turns, part_turns=3).collect(), key=lambda r: r.part):
+        parts[r.conv_id, r.speaker].append(r)
+    assert set(parts) == set(whole)
+    for key, found in parts.items():
+        assert "".join(r.text for r in found) == whole[key].text and [r.part for r in found] == [0, 1, 2, 3]
+        assert [r.offset for r in found] == [sum(len(x.text) for x in found[:k]) for k in range(4)]
+        assert [(r.offset + a, r.offset + b) for r in found for a, b in r.trained] == [tuple(x) for x in whole[key].trained]
+
+
 def test_languages_and_rejection(spark):
     rng = random.Random(6)
     vocabulary = {"aa": "lorem ipsum dolor sit amet", "bb": "zwei drei vier funf sechs", "cc": "ένα δύο τρία τέσσερα"}
