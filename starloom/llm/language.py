@@ -14,34 +14,44 @@ from starloom.llm.ngrams import Ngrams
 SUBWORDS = Ngrams(sizes=(2, 3, 4), bits=15, lower=True)
 SAMPLE, DIMENSIONS, EPOCHS, BATCH, RATE = 4_000, 12, 6, 32, 20.0
 UNKNOWN = "und"
+# The low quantile of held-out texts that rejection goes by, and the least distance of its threshold from their median.
+LOW, LEAST_SLACK = 0.05, 1.0
 
 
 @dataclass
 class LanguageModel:
-    """Scores per subword and language: the product of the embeddings and the softmax weights."""
+    """Per subword and language: ``scores``, the product of the embeddings and the softmax weights, and ``usual``, the
+    logarithm of the subword's share in the language's texts."""
 
     languages: list[str]
     scores: np.ndarray
+    usual: np.ndarray
     bias: np.ndarray
     sharpness: float
     least_confidence: float
+    least_familiarity: float
 
     def predict(self, text: Column) -> Column:
         """``struct<lang, score, accepted>`` for a whole text.
 
         ``score`` is the calibrated probability of ``lang``. A null text, or one without any letter, is
-        ``und`` with score 0 and not accepted; other texts are accepted from ``least_confidence`` on.
+        ``und`` with score 0 and not accepted. Other texts are accepted if their score reaches
+        ``least_confidence`` and the mean of ``usual`` over their subwords ``least_familiarity``: the
+        probabilities always sum to 1, so they alone cannot tell a language that was never learned.
         """
-        languages, table, bias = np.array(self.languages), self.scores.astype(np.float32), self.bias
-        sharpness, least = self.sharpness, self.least_confidence
+        languages, bias = np.array(self.languages), self.bias
+        table = np.hstack([self.scores, self.usual]).astype(np.float32)
+        sharpness, least, least_familiar = self.sharpness, self.least_confidence, self.least_familiarity
 
         def predicted(texts: pa.Array) -> pa.Array:
             total, number = SUBWORDS.sums(texts, table)
-            chance = _softmax(sharpness * (total / np.maximum(number, 1)[:, None] + bias))
+            mean = total / np.maximum(number, 1)[:, None]
+            chance = _softmax(sharpness * (mean[:, :len(languages)] + bias))
             best = chance.argmax(axis=1)
             score = chance[np.arange(len(best)), best]
+            familiar = mean[np.arange(len(best)), len(languages) + best]
             return pa.StructArray.from_arrays([pa.array(languages[best], pa.string()), pa.array(score),
-                                               pa.array(score >= least)], ["lang", "score", "accepted"])
+                                               pa.array((score >= least) & (familiar >= least_familiar))], ["lang", "score", "accepted"])
 
         kind = "struct<lang: string, score: double, accepted: boolean>"
         unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
@@ -57,8 +67,10 @@ def train_language(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Texts count whole. Four fifths train the embeddings and the softmax by
     stochastic gradient descent; the rest calibrates the probabilities and the
-    rejection threshold, which lies at half the lowest confidence of a right
-    prediction there, so that text of a learned language is kept. Without any
+    rejection thresholds by its right predictions. They lie at half the 5 %
+    quantile of the confidence, and twice as far below the median familiarity as
+    its 5 % quantile, so that text of a learned language is kept and a few odd
+    texts do not switch rejection off. Without any
     labelled row the model knows no language and calls everything ``und``.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
@@ -66,7 +78,7 @@ def train_language(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
                                         F.col(text_col).alias("text")), most)
     languages = sorted({label for label, _, _ in found})
     if not found:
-        return LanguageModel([], np.zeros((SUBWORDS.buckets, 0)), np.zeros(0), 1.0, 0.0)
+        return LanguageModel([], np.zeros((SUBWORDS.buckets, 0)), np.zeros((SUBWORDS.buckets, 0)), np.zeros(0), 1.0, 0.0, 0.0)
     rng = np.random.default_rng(7)
     found = [found[k] for k in rng.permutation(len(found))]
     truth = np.array([languages.index(label) for label, _, _ in found])
@@ -91,6 +103,11 @@ def train_language(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
             bias -= 0.05 * error.sum(axis=0)
             np.subtract.at(embeddings, buckets, rate * back)
     scores = embeddings @ weights
+    shares = np.zeros(scores.shape)
+    for k in train:
+        shares[found[k][1], truth[k]] += found[k][2]
+    usual = np.log((shares + 1 / SUBWORDS.buckets) / (shares.sum(axis=0) + 1))
+    usual[-1] = 0  # repeated words are no subwords
     check = np.flatnonzero(held) if held.any() else train
     logits = np.array([found[k][2] @ scores[found[k][1]] + bias for k in check])
     right = truth[check]
@@ -98,8 +115,14 @@ def train_language(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
         _softmax(s * logits)[np.arange(len(check)), right] + 1e-12).mean())
     chance = _softmax(sharpness * logits)
     correct = chance.argmax(axis=1) == right
-    least = 0.5 * chance.max(axis=1)[correct].min() if correct.any() else 0.0
-    return LanguageModel(languages, scores, bias, sharpness, float(least))
+    least, least_familiar = 0.0, -np.inf
+    if correct.any():
+        least = 0.5 * np.quantile(chance.max(axis=1)[correct], LOW)
+    if correct.any() and held.any():  # texts that were trained on are more familiar than any other
+        familiar = [found[k][2] @ usual[found[k][1], truth[k]] for k in check[correct]]
+        low, middle = np.quantile(familiar, [LOW, 0.5])
+        least_familiar = middle - max(2 * (middle - low), LEAST_SLACK)
+    return LanguageModel(languages, scores, usual, bias, sharpness, float(least), float(least_familiar))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:

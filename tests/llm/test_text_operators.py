@@ -159,6 +159,16 @@ def test_languages_and_rejection(spark):
     assert {r[0] for r in labelled.select(nothing["lang"]).collect()} == {"und"}
 
 
+def test_text_of_a_language_left_out_of_training_is_rejected(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").where("length(text) > 200")
+    for left_out in ("es", "de"):
+        model = train_language(docs.where((F.col("lang") != left_out) & (F.col("doc_id") % 4 != 0)))
+        tried = docs.where((F.col("lang") == left_out) | (F.col("doc_id") % 4 == 0))
+        accepted = {r.new: r.share for r in tried.groupBy((F.col("lang") == left_out).alias("new")).agg(
+            F.avg(model.predict(F.col("text"))["accepted"].cast("int")).alias("share")).collect()}
+        assert accepted[True] < 0.1 and accepted[False] > 0.95, accepted
+
+
 def test_quality_learns_from_positives_only(spark):
     rng = random.Random(8)
     good = lambda: " ".join(rng.choices("the plain words of a calm text go on here".split(), k=40)) + "."
