@@ -15,7 +15,8 @@ from starloom.llm.tokens import encoder
 from starloom.sinks.storage import freeze
 
 SHARD_DOCS = 4_000
-QUERY_TERMS = 12
+TOPIC_TERMS, TOPIC_DOCS = 3, 64
+DENSE_TERMS = 2_000
 K1, B = 1.2, 0.75
 _PIECE = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint, ids binary")
@@ -28,12 +29,15 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_path: str, window: int = 1024,
     Every text is encoded whole and closed with ``end_id``. A document's full
     windows become sequences of their own; what is left of it is packed. The
     first unused rest opens a sequence and asks the inverted index of its shard
-    for the unused documents with the highest BM25 score on its most telling
-    token ids; they fill the sequence in that order. One that does not fit is
+    for the unused documents with the highest BM25 score on all its token ids;
+    they fill the sequence in that order. One that does not fit is
     cut, and its remainder opens the next sequence, so only the last sequence
-    of a shard is padded. Documents that share no term follow in input order.
+    of a shard is padded. Documents that share no term follow in the shard's order.
 
-    A shard is up to ``SHARD_DOCS`` consecutive documents of one partition and
+    All documents are first sorted by their most telling token ids among those
+    that other documents have too, so similar ones meet wherever they stood; ids
+    break ties, which lets a common topic fill many shards. A shard is up to
+    ``SHARD_DOCS`` documents in a row of that order and
     has its own inverted index; document frequencies and the mean length cover
     all documents. Returns one row per piece with ``doc_id``, ``start`` (ids of
     its document before it), ``length``, ``ids_crc32``, ``doc_tokens``,
@@ -56,7 +60,16 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_path: str, window: int = 1024,
         else:
             frequency[r["term"]] = r["n"]
     idf = np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-    return encoded.mapInArrow(lambda batches: _packed(batches, kind, idf, n_tokens / n_docs, window), _PIECE)
+    # Beyond some rarity, how often a document says a term tells more of its topic than how few others have it.
+    shared = np.where(frequency > 1, np.minimum(idf, np.log1p(max(1.0, n_docs / TOPIC_DOCS))), 0).astype(np.float32)
+    mean_length = n_tokens / n_docs
+    topics = [f"topic{k}" for k in range(TOPIC_TERMS)]
+    placed = encoded.mapInArrow(lambda batches: _with_topics(batches, kind, shared, mean_length),
+                                "doc_id bigint, ids binary, " + ", ".join(f"{t} int" for t in topics))
+    # Ranges are not quite even; with a fifth of room, most make one shard.
+    placed = placed.repartitionByRange(max(1, -(-n_docs * 5 // (SHARD_DOCS * 4))), *topics, "doc_id")
+    return placed.sortWithinPartitions(*topics, "doc_id").select("doc_id", "ids").mapInArrow(
+        lambda batches: _packed(batches, kind, idf, mean_length, window), _PIECE)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int,
@@ -95,6 +108,25 @@ def _term_counts(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.Re
              pa.array(np.append(used * 0, tokens), pa.int64())], ["term", "n", "tokens"])
 
 
+def _bm25(idf: np.ndarray, often: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
+    return idf * often * (K1 + 1) / (often + K1 * (1 - B + B * length / mean_length))
+
+
+def _with_topics(batches: Iterator[pa.RecordBatch], kind: str, shared: np.ndarray,
+                 mean_length: float) -> Iterator[pa.RecordBatch]:
+    """Add each document's token ids of highest weight, the highest first; -1 where it shares too few."""
+    for batch in batches:
+        topics = np.full((batch.num_rows, TOPIC_TERMS), -1, np.int32)
+        for k, item in enumerate(batch.column("ids")):
+            ids = np.frombuffer(item.as_buffer(), kind)
+            terms, often = _terms(ids)
+            weight = _bm25(shared[terms], often, len(ids), mean_length)
+            best = np.argsort(-weight, kind="stable")[:TOPIC_TERMS]
+            topics[k, :len(best)] = np.where(weight[best] > 0, terms[best], -1)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), *map(pa.array, topics.T.copy())],
+                                         ["doc_id", "ids", *(f"topic{k}" for k in range(TOPIC_TERMS))])
+
+
 def _packed(batches: Iterator[pa.RecordBatch], kind: str, idf: np.ndarray, mean_length: float,
             window: int) -> Iterator[pa.RecordBatch]:
     """Pack this partition shard by shard; sequence ids start at the partition's own range."""
@@ -131,13 +163,19 @@ def _pack_shard(shard: list[tuple], idf: np.ndarray, mean_length: float, window:
     often = np.concatenate([d[4][1] for d in shard]).astype(np.float32)
     owner = np.repeat(np.arange(n), [len(d[4][0]) for d in shard])
     length = np.array([d[3] for d in shard], np.float32)
-    score = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * length[owner] / mean_length))
+    score = _bm25(idf[term], often, length[owner], mean_length)
     order = np.argsort(term, kind="stable")
     postings, scores = owner[order], score[order]
     starts = np.searchsorted(term[order], np.arange(len(idf) + 1))
-    # Terms that few documents of the shard have tell most; one that only the seed has finds nothing.
+    # Terms that many documents of the shard have are summed as whole rows, which is faster.
     df = np.diff(starts)
-    telling = np.where(df > 1, idf, 0)
+    common = np.argsort(-df, kind="stable")[:DENSE_TERMS]
+    common = common[df[common] > n // 8]
+    row = np.full(len(idf), -1)
+    row[common] = np.arange(len(common))
+    dense = np.zeros((len(common), n), np.float32)
+    inside = row[term] >= 0
+    dense[row[term[inside]], owner[inside]] = score[inside]
     unused = np.ones(n, bool)
     left = [(0, d[1]) for d in shard]
     pieces, seed, following = [], None, 0
@@ -165,7 +203,7 @@ def _pack_shard(shard: list[tuple], idf: np.ndarray, mean_length: float, window:
                 sequence += 1
                 break
             if neighbours is None:
-                neighbours = iter(_neighbours(shard[current][4][0], telling, starts, postings, scores, unused))
+                neighbours = iter(_neighbours(shard[current][4][0], row, dense, starts, postings, scores, unused))
             current = next((k for k in neighbours if unused[k]), None)
             if current is None:
                 while following < n and not unused[following]:
@@ -176,17 +214,16 @@ def _pack_shard(shard: list[tuple], idf: np.ndarray, mean_length: float, window:
             unused[current] = False
 
 
-def _neighbours(terms: np.ndarray, telling: np.ndarray, starts: np.ndarray, postings: np.ndarray,
+def _neighbours(terms: np.ndarray, row: np.ndarray, dense: np.ndarray, starts: np.ndarray, postings: np.ndarray,
                 scores: np.ndarray, unused: np.ndarray) -> np.ndarray:
-    """Unused documents by falling BM25 score for the seed's most telling terms, ties in input order."""
-    weight = telling[terms]
-    if len(terms) > QUERY_TERMS:
-        terms = terms[np.argpartition(-weight, QUERY_TERMS)[:QUERY_TERMS]]
-    found = [slice(starts[t], starts[t + 1]) for t in terms if telling[t] > 0]
-    if not found:
-        return np.empty(0, np.int64)
-    total = np.bincount(np.concatenate([postings[s] for s in found]),
-                        np.concatenate([scores[s] for s in found]), len(unused)) * unused
+    """Unused documents by falling BM25 score for all of the seed's terms, ties in the shard's order."""
+    rows = row[terms]
+    total = dense[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
+    found = [slice(starts[t], starts[t + 1]) for t in terms[rows < 0] if starts[t + 1] - starts[t] > 1]  # not only the seed
+    if found:
+        total += np.bincount(np.concatenate([postings[s] for s in found]),
+                             np.concatenate([scores[s] for s in found]), len(unused))
+    total *= unused
     some = np.flatnonzero(total)
     return some[np.argsort(-total[some], kind="stable")]
 

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm import rans
+from starloom.llm import packing, rans
 from starloom.llm.chat import rotate_perspectives
 from starloom.llm.decontamination import benchmark_overlaps
 from starloom.llm.language import train_language
@@ -77,6 +77,17 @@ def test_packing_puts_alike_documents_together(spark):
     assert len(first) == 1
 
 
+def test_packing_brings_alike_documents_together_from_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCS", 20)
+    topics = ["quartz basalt granite ", "violin cello oboe ", "salmon trout herring ", "copper nickel cobalt "]
+    rows = [(k, topics[k % 4] * 3 + f"{k}") for k in range(64)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 16), "doc_id long, text string")
+    sequences = defaultdict(set)
+    for p in pack_by_retrieval(docs, tokenizer("byte_bpe_50k.json"), window=64).collect():
+        sequences[p.sequence_id].add(p.doc_id % 4)
+    assert sum(len(s) == 1 for s in sequences.values()) > len(sequences) / 2
+
+
 def test_shards_stay_when_one_is_added(spark):
     rows = documents(spark, [f"text {k}" for k in range(2000)] + [None]).union(
         spark.createDataFrame([(None, "no id", "x")] * 2, "doc_id long, text string, score string"))
