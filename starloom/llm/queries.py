@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.chat import rotate_perspectives
 from starloom.llm.decontamination import benchmark_overlaps
+from starloom.llm.distribution_rules import apply_distribution_rules, language_references
 from starloom.llm.embedding_duplicates import near_duplicate_vectors
+from starloom.llm.filter_audit import audit_filters
 from starloom.llm.language import train_language
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_by_retrieval
@@ -92,3 +94,14 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document after cutting the passages of 200 bytes or more that occur elsewhere too."""
     return repeated_text_digest(_table(spark, data_dir, "documents"))
+
+
+def distribution_checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's base counts and whether its characters and common words are those of a language."""
+    docs = _table(spark, data_dir, "documents")
+    return apply_distribution_rules(docs, language_references(docs))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone and behind each other, in every order."""
+    return audit_filters(spark, f"{data_dir}/documents.parquet", _table(spark, data_dir, "labels"))
