@@ -17,6 +17,7 @@ from starloom.sinks.storage import freeze
 
 COMPONENTS, ROWS_PER_BAND = 128, 5
 BLOCK = 1_000
+_ELEMENT = np.uint64((1 << 52) - 1)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -121,49 +122,41 @@ def _links_across(texts: DataFrame, grouped: DataFrame, mixed: DataFrame, size:
 
 
 def _looked_up(batches: Iterator[pa.RecordBatch], size: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    """Links found in each (band, i, j) run of rows, which may span batches."""
-    kept: list[pa.Table] = []
+    """Links found in each (band, i, j) run of rows, which may span batches. Only shingle sets are kept, no texts."""
+    kept: list[tuple] = []
+    block = None
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        keys = np.stack([table.column(c).to_numpy() for c in ("band", "i", "j")])
-        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        if kept and [kept[-1].column(c)[-1].as_py() for c in ("band", "i", "j")] != keys[:, 0].tolist():
-            yield from _ask(pa.concat_tables(kept), size, similarity)
-            kept = []
-        for first, end in zip([0, *cuts], [*cuts, len(table)]):
-            if first:
-                yield from _ask(pa.concat_tables(kept), size, similarity)
-                kept = []
-            kept.append(table.slice(first, end - first))
-    if kept:
-        yield from _ask(pa.concat_tables(kept), size, similarity)
-
-
-def _ask(rows: pa.Table, size: int, similarity: float) -> Iterator[pa.RecordBatch]:
+        keys = list(zip(*(batch.column(c).to_pylist() for c in ("band", "i", "j"))))
+        rows = zip(keys, *(batch.column(c).to_pylist() for c in ("asks", "id", "group")),
+                   slices(batch.column("text"), most_rows=1))
+        for key, asks, doc, group, (_, _, data, offsets) in rows:
+            if key != block:
+                yield from _ask(kept, similarity)
+                kept, block = [], key
+            elements, _, counts = shingle_multisets(data, offsets, size)
+            kept.append((asks, doc, group, elements & _ELEMENT, counts.astype(np.int32)))
+    yield from _ask(kept, similarity)
+
+
+def _ask(rows: list[tuple], similarity: float) -> Iterator[pa.RecordBatch]:
     """Look up every asking row's shingles among the other rows of one block."""
-    asks = rows.column("asks").to_numpy()
-    ids, groups = rows.column("id").to_numpy(), rows.column("group").to_numpy()
-    sets = [shingle_multisets(data, offsets, size) for _, _, data, offsets in
-            slices(rows.column("text").combine_chunks(), most_rows=1)]
-    mask = np.uint64((1 << 52) - 1)
-    totals = np.array([s[2].sum() for s in sets], np.int64)
-    indexed = np.flatnonzero(~asks)
-    if not asks.any() or not len(indexed):
+    asking, indexed = [r for r in rows if r[0]], [r for r in rows if not r[0]]
+    if not asking or not indexed:
         return
-    elements = np.concatenate([sets[k][0] & mask for k in indexed])
-    owner = np.repeat(np.arange(len(indexed)), [len(sets[k][0]) for k in indexed])
-    weight = np.concatenate([sets[k][2] for k in indexed])
+    ids, groups = np.array([r[1] for r in indexed]), np.array([r[2] for r in indexed])
+    totals = np.array([r[4].sum() for r in indexed], np.int64)
+    elements, weight = (np.concatenate([r[k] for r in indexed]) for k in (3, 4))
+    owner = np.repeat(np.arange(len(indexed), dtype=np.int32), [len(r[3]) for r in indexed])
     order = np.argsort(elements, kind="stable")
     elements, owner, weight = elements[order], owner[order], weight[order]
     found = []
-    for k in np.flatnonzero(asks):
-        own = sets[k][0] & mask
+    for _, doc, group, own, counts in asking:
         low, high = np.searchsorted(elements, own, "left"), np.searchsorted(elements, own, "right")
         n = high - low
         at = np.repeat(low - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
-        shared = np.bincount(owner[at], np.minimum(weight[at], np.repeat(sets[k][2], n)), len(indexed))
-        near = shared >= similarity * np.maximum(totals[k] + totals[indexed] - shared, 1)
-        found += [(ids[k], ids[indexed[x]]) for x in np.flatnonzero(near & (groups[indexed] != groups[k]))]
+        shared = np.bincount(owner[at], np.minimum(weight[at], np.repeat(counts, n)), len(indexed))
+        near = shared >= similarity * np.maximum(counts.sum() + totals - shared, 1)
+        found += [(doc, ids[x]) for x in np.flatnonzero(near & (groups != group))]
     if found:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 

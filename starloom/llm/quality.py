@@ -62,7 +62,20 @@ def train_quality(trusted: DataFrame, unlabelled: DataFrame, id_col: str = "doc_
     mixed *= scale
     prior = estimate_prior(good, mixed)
     weights, bias = minimise_risk(good, mixed, prior)
-    return QualityModel(weights * scale, bias, prior)
+    steep, bias = calibrate(good @ weights + bias, bias)
+    return QualityModel(weights * scale * steep, bias, prior)
+
+
+def calibrate(good: np.ndarray, bias: float) -> tuple[float, float]:
+    """The factor and the new bias that spread the scores of trusted text over the upper half.
+
+    Regularised weights leave all scores close together. The median of the trusted scores goes to
+    0.95, and 0.5 lies as far below their lowest hundredth as that lies below the median.
+    """
+    low, middle = np.quantile(good, (0.01, 0.5))
+    spread = max(middle - low, 1e-3)
+    steep = np.log(0.95 / 0.05) / (2 * spread)
+    return float(steep), float((bias - (low - spread)) * steep)
 
 
 def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:

@@ -15,7 +15,7 @@ from starloom.llm.filter_audit import audit_filters
 from starloom.llm.language import train_language
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_by_retrieval
-from starloom.llm.quality import train_quality
+from starloom.llm.quality import POSITIVES, train_quality
 from starloom.llm.repeated_text import repeated_text_digest
 from starloom.llm.sharding import assign_shards
 from starloom.llm.token_files import read_token_files, write_token_files
@@ -72,7 +72,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from the good ones outside the held-out fifth."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     learned = docs.where(_fold(5) != 0)
-    trusted = learned.join(labels.where((F.col("quality") == 1) & (_fold(5) != 0)).select("doc_id"), "doc_id", "left_semi")
+    # Chosen by id before any text is read; twice as many as are learned from, since some may be empty.
+    good = labels.where((F.col("quality") == 1) & (_fold(5) != 0)).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+    trusted = docs.join(F.broadcast(good.limit(2 * POSITIVES)), "doc_id", "left_semi")
     score = train_quality(trusted, learned).score(F.col("text"))
     return docs.select("doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
