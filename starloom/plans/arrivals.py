@@ -10,6 +10,7 @@ from starloom.operators.quality import enforce, row_count_report
 from starloom.plans._common import open_inputs
 from starloom.session import run_dir
 from starloom.sinks.files import write_parquet
+from starloom.sinks.parts import PartedTable
 
 # Student and visitor visa types the country reports select.
 STUDENT_VISAS = ("F1", "F2", "F3")
@@ -166,21 +167,14 @@ def filing_month() -> F.Column:
     return F.format_string("%04d-%02d", F.col("i94yr").cast("int"), F.col("i94mon").cast("int"))
 
 
-def append_month(fact: DataFrame, path: str, months: list[str] | None = None) -> str:
-    """Add fact rows (with a ``load_month`` column) to the dataset at ``path``.
+def append_months(fact: DataFrame, table: PartedTable, months: list[str] | None = None) -> list[str]:
+    """Add fact rows (with a ``load_month`` column) to the stored dataset, all months in one pass.
 
-    The dataset has a folder per load month, partitioned by port inside. A
-    month's folder is replaced whole: a rerun leaves none of its old rows,
-    also at ports that have none any more, and other months stay as they are.
-    ``months`` names the months to replace, also those without rows now; by
-    default those of the rows.
+    Each month is a part with folders per port. It is replaced whole: a rerun
+    leaves none of its old rows, also at ports that have none any more, and other
+    months stay as they are. ``months`` names months to replace that may have no rows now.
     """
-    if months is None:
-        months = [r["load_month"] for r in fact.select("load_month").distinct().collect()]
-    for month in months:
-        rows = fact.where(F.col("load_month") == month).drop("load_month")
-        write_parquet(rows, f"{path}/load_month={month}", mode="overwrite", partition_by=["PoE"])
-    return path
+    return table.replace(fact, F.col("load_month"), months)
 
 
 def arrivals_monthly_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,11 +182,11 @@ def arrivals_monthly_append(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_inputs(spark, data_dir)
     valid = _valid(t).withColumn("load_month", filing_month())
     fact = m.fact_arrivals(valid, carry=("load_month",))
-    path = f"{run_dir(spark, 'arrivals_monthly_append')}/fact_arrivals"
+    table = PartedTable(spark, f"{run_dir(spark, 'arrivals_monthly_append')}/fact_arrivals",
+                        fact.drop("load_month").schema, partition_by=("PoE",))
     for _ in range(2):
-        append_month(fact, path)
-    # The declared schema keeps folder values as text (port codes may look numeric).
-    return spark.read.schema(fact.schema).parquet(path).select(*m.FACT_COLUMNS)
+        append_months(fact, table)
+    return table.read()
 
 
 # Tables of the arrivals warehouse, in the order they are written and checked.

@@ -234,3 +234,30 @@ SELECT visit_purpose, arrival_mode, count(*) AS travellers, avg(DaysinUS) AS avg
        max(DaysinUS) AS max_days
 FROM fact_arrivals WHERE DaysinUS IS NOT NULL GROUP BY visit_purpose, arrival_mode
 """
+
+ARRIVALS_WEEKLY_REPORT = BASE + """
+, labels AS (
+  SELECT DISTINCT 'country' AS report, CAST(code AS VARCHAR) AS code, country AS label FROM dim_countries
+  UNION SELECT 'airline', code, description FROM airline_codes
+  UNION SELECT 'port', code, city FROM dim_ports
+  UNION SELECT 'visa_post', code, location FROM visa_posts
+  UNION SELECT 'state', code, state FROM us_states
+),
+dated AS (SELECT *, CAST(date_trunc('week', arrival_dt) AS DATE) AS week_start FROM fact_arrivals WHERE arrival_dt IS NOT NULL),
+coded AS (
+  SELECT 'country' AS report, CAST(CoC AS VARCHAR) AS code, week_start FROM dated
+  UNION ALL SELECT 'airline', airline, week_start FROM dated
+  UNION ALL SELECT 'port', PoE, week_start FROM dated
+  UNION ALL SELECT 'visa_post', visa_issued_in, week_start FROM dated
+  UNION ALL SELECT 'state', landing_state, week_start FROM dated
+),
+counted AS (SELECT report, label, week_start, count(*) AS visitors FROM coded JOIN labels USING (report, code) GROUP BY ALL),
+weeks AS (SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start FROM dated),
+filled AS (
+  SELECT report, label, w.week_start, coalesce(visitors, 0) AS visitors
+  FROM (SELECT DISTINCT report, label FROM counted) CROSS JOIN weeks w LEFT JOIN counted USING (report, label, week_start)
+)
+SELECT report, label, week_start, visitors,
+       visitors - lag(visitors) OVER (PARTITION BY report, label ORDER BY week_start) AS change
+FROM filled
+"""

@@ -17,8 +17,9 @@ from starloom.operators.quality import constraint_report, enforce, expected_coun
 from starloom.plans._common import open_inputs
 from starloom.session import run_dir
 from starloom.sinks.files import write_parquet
+from starloom.sinks.parts import PartedTable, merge_by_bucket
 from starloom.sinks.storage import freeze, open_stored, read_or_empty, stored_max
-from starloom.sinks.tables import TableSpec, replace_table, reset_tables
+from starloom.sinks.tables import TableSpec, reset_tables
 
 log = logging.getLogger(__name__)
 
@@ -176,38 +177,36 @@ def users_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(USERS_SCHEMA).parquet(path)
 
 
-def load_users_level_upsert(spark: SparkSession, log_df: DataFrame, path: str) -> str:
+def load_users_level_upsert(log_df: DataFrame, users: PartedTable) -> list[str]:
     """New users are inserted; known users keep names and gender and take the newest level."""
-    stored = read_or_empty(spark, path, USERS_SCHEMA)
-    merged = upsert_columns(stored, m.user_plays(log_df), ["user_id"], m.USER_EVENT_ORDER, ["level"])
-    return replace_table(merged, path)
+    return merge_by_bucket(users, m.user_plays(log_df), ["user_id"],
+                           lambda stored, plays: upsert_columns(stored, plays, ["user_id"], m.USER_EVENT_ORDER, ["level"]))
 
 
 def users_level_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users loaded in two runs with the level upsert rule."""
     log_df = open_inputs(spark, data_dir)["listen_log"]
-    path = f"{run_dir(spark, 'users_level_upsert')}/users"
-    load_users_level_upsert(spark, _before(log_df, SPLIT_INSTANT), path)
-    load_users_level_upsert(spark, _from(log_df, SPLIT_INSTANT), path)
-    return spark.read.schema(USERS_SCHEMA).parquet(path)
+    users = PartedTable(spark, f"{run_dir(spark, 'users_level_upsert')}/users", USERS_SCHEMA)
+    load_users_level_upsert(_before(log_df, SPLIT_INSTANT), users)
+    load_users_level_upsert(_from(log_df, SPLIT_INSTANT), users)
+    return users.read()
 
 
-def merge_users(spark: SparkSession, staged_path: str, users_path: str) -> str:
-    """Merge the staged users into the stored table: update changed levels, insert new users."""
-    stored = read_or_empty(spark, users_path, USERS_SCHEMA)
-    staged = spark.read.schema(USERS_SCHEMA).parquet(staged_path)
-    return replace_table(merge_changed(stored, staged, ["user_id"], ["level"]), users_path)
+def merge_users(staged: DataFrame, users: PartedTable) -> list[str]:
+    """Merge staged users (one row each) into the stored table: update changed levels, insert new users."""
+    return merge_by_bucket(users, staged, ["user_id"],
+                           lambda stored, batch: merge_changed(stored, batch, ["user_id"], ["level"]))
 
 
 def users_merge_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store users as of the split instant, stage the later batch, merge it in."""
     log_df = open_inputs(spark, data_dir)["listen_log"]
     root = run_dir(spark, "users_merge_staged")
-    users_path, staged_path = f"{root}/users", f"{root}/staging_users"
-    write_parquet(m.latest_user_rows(m.user_events(_before(log_df, SPLIT_INSTANT))), users_path)
+    users, staged_path = PartedTable(spark, f"{root}/users", USERS_SCHEMA), f"{root}/staging_users"
+    merge_users(m.latest_user_rows(m.user_events(_before(log_df, SPLIT_INSTANT))), users)
     write_parquet(m.latest_user_rows(m.user_events(_from(log_df, SPLIT_INSTANT))), staged_path)
-    merge_users(spark, staged_path, users_path)
-    return spark.read.schema(USERS_SCHEMA).parquet(users_path)
+    merge_users(spark.read.schema(USERS_SCHEMA).parquet(staged_path), users)
+    return users.read()
 
 
 # ------------------------------------------------------------ full loads

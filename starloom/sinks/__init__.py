@@ -1,4 +1,4 @@
-"""Writers: Parquet and CSV datasets, table reset and in-place replacement."""
+"""Writers: Parquet and CSV datasets, tables replaced part by part, and table reset."""
 
 from starloom.sinks.files import (
     write_clustered,
@@ -6,7 +6,8 @@ from starloom.sinks.files import (
     write_csv_quoted,
     write_parquet,
 )
-from starloom.sinks.tables import replace_table, reset_tables, TableSpec
+from starloom.sinks.parts import merge_by_bucket, PartedTable
+from starloom.sinks.tables import reset_tables, TableSpec
 
-__all__ = ["write_clustered", "write_csv", "write_csv_quoted", "write_parquet", "replace_table",
-           "reset_tables", "TableSpec"]
+__all__ = ["write_clustered", "write_csv", "write_csv_quoted", "write_parquet", "merge_by_bucket",
+           "PartedTable", "reset_tables", "TableSpec"]

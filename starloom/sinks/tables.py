@@ -1,11 +1,11 @@
-"""Table lifecycle: typed empty tables in a namespace, and replacing a table's rows."""
+"""Table lifecycle: typed empty tables in a namespace."""
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -44,24 +44,3 @@ def reset_tables(spark: SparkSession, database: str, specs: list[TableSpec], loc
                   f"LOCATION '{path}'")
         made.append(f"{database}.{spec.name}")
     return made
-
-
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Overwrite the Parquet table at ``path`` with ``df``, even when ``df`` reads it.
-
-    The new rows are first written to a new folder of the shared storage
-    root, which cuts their lineage from the old files; only then is the
-    table overwritten from that copy. A table not stored yet is written
-    directly.
-    """
-    from starloom.sinks.storage import freeze, open_stored
-    if open_stored(df.sparkSession, path) is None:
-        # Nothing stored yet, so the new rows cannot be reading the table.
-        df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
-        return path
-    frozen = freeze(df, "replace")
-    writer = frozen.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
