@@ -17,7 +17,7 @@ RUNTIME_DEFAULTS = {
     # A JSON object that names a key twice is still read; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Rows with long texts reach Python workers in small batches, since each worker holds several copies of one.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16777216",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4194304",
 }
 
 
