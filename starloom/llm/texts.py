@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOST_BROADCAST_KEYS = 2_000_000
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 SLICE_ROWS = 4_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
