@@ -94,3 +94,24 @@ def lcs_score(a_chars, b_chars, b_masks=None) -> Column:
     total = F.size(a_chars) + F.size(b_chars)
     ratio = F.lit(200.0) * lcs_length(a_chars, b_chars, b_masks) / total
     return F.when(total == 0, F.lit(0)).otherwise(F.bround(ratio, 0).cast("int"))
+
+
+def letter_pairs(text_chars) -> Column:
+    """The pairs of neighbouring characters, numbered where one repeats, so that equal entries count shared pairs."""
+    a = col(text_chars)
+    pairs = F.when(F.size(a) > 1, F.zip_with(F.slice(a, 1, F.size(a) - 1), F.slice(a, 2, F.size(a) - 1),
+                                             lambda x, y: F.concat(x, y))).otherwise(F.array().cast("array<string>"))
+    return F.transform(pairs, lambda pair, i: F.struct(
+        pair.alias("pair"), F.size(F.filter(F.slice(pairs, 1, i), lambda before: before == pair)).alias("nth")))
+
+
+def highest_score(shared_pairs, na, nb) -> Column:
+    """The highest ``lcs_score`` that texts of ``na`` and ``nb`` characters with so many shared pairs can have.
+
+    A common subsequence of L characters has L - 1 neighbouring pairs. Each of
+    the na + nb - 2 L characters outside it parts at most one of them, so at
+    least 3 L - 1 - na - nb pairs stay whole in both texts and are shared.
+    """
+    shared_pairs, na, nb = col(shared_pairs), col(na), col(nb)
+    longest = F.least(na, nb, F.floor((shared_pairs + 1 + na + nb) / 3))
+    return F.when(na + nb == 0, F.lit(0)).otherwise(F.bround(F.lit(200.0) * longest / (na + nb), 0).cast("int"))

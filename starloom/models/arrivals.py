@@ -29,7 +29,7 @@ from starloom.functions import (
     strip,
     truncate_or_zero,
 )
-from starloom.functions.similarity import char_masks, chars, lcs_score, normalize_for_match
+from starloom.functions.similarity import char_masks, chars, highest_score, lcs_score, letter_pairs, normalize_for_match
 from starloom.operators.dedup import first_per_key
 from starloom.operators.reports import top_k
 
@@ -428,9 +428,8 @@ def city_fuzzy_match(airports: DataFrame, zip_codes: DataFrame) -> DataFrame:
     Towns whose normalized name (1 to 99 characters) equals a candidate's
     are settled by an equi-join on (state, normalized name): only identical
     normalized text can reach the top score of 100, so no other candidate
-    needs scoring. The remaining towns score every same-state candidate:
-    each candidate's character masks are computed once before the join, each
-    pair costs one 64-bit update per character, and the best pair per town is
+    needs scoring. For the remaining towns see ``_pairs_to_score``: each pair
+    scored costs one 64-bit update per character, and the best pair per town is
     a ``min_by`` aggregate that combines within the task producing the pairs.
     """
     towns = (airports.where((F.col("iso_country") == "US") & F.col("municipality").isNotNull())
@@ -446,17 +445,46 @@ def city_fuzzy_match(airports: DataFrame, zip_codes: DataFrame) -> DataFrame:
              .select("city", "state", "match", F.lit(100).alias("score")))
 
     rest = towns.join(exact.select("city", "state"), ["city", "state"], "left_anti") \
-                .withColumn("_a", chars("_na"))
-    scored_cands = cands.withColumn("_b", chars("_nb")).withColumn("_masks", char_masks("_b"))
-    pairs = rest.join(scored_cands, rest["state"] == scored_cands["_state"], "left")
-    scored = pairs.withColumn("score", F.when(F.col("match").isNotNull(), lcs_score("_a", "_b", "_masks")))
+                .select("city", "state", chars("_na").alias("_a"))
+    cands = cands.where("match is not null").select("match", "_state", chars("_nb").alias("_b")) \
+                 .withColumn("_masks", char_masks("_b"))
+    scored = _pairs_to_score(rest, cands).withColumn("score", lcs_score("_a", "_b", "_masks"))
     best = scored.groupBy("city", "state").agg(
         F.min_by(F.struct("match", "score"), F.struct(-F.col("score"), F.col("match"))).alias("_best"))
-    scored_best = best.select("city", "state", F.col("_best.match").alias("match"),
-                              F.col("_best.score").alias("score"))
+    scored_best = rest.select("city", "state").join(best, ["city", "state"], "left").select(
+        "city", "state", F.col("_best.match").alias("match"), F.col("_best.score").alias("score"))
     return exact.unionByName(scored_best)
 
 
+def _pairs_to_score(towns: DataFrame, cands: DataFrame) -> DataFrame:
+    """(city, state, _a, match, _b, _masks): the pairs among which every town's best match in its state is.
+
+    An index of letter pairs counts what a town shares with each candidate,
+    which bounds their score from above (``highest_score``). The candidate
+    with the highest bound is scored first; another one is worth scoring only
+    if its bound reaches that score. Candidates that share no letter pair are
+    looked at only for towns whose first score they could reach.
+    """
+    index = cands.select("_state", "match", "_b", "_masks", F.explode(letter_pairs("_b")).alias("_pair"))
+    asked = towns.select("city", "state", "_a", F.explode(letter_pairs("_a")).alias("_asked"))
+    shared = (asked.join(index, (asked["state"] == index["_state"]) & (asked["_asked"] == index["_pair"]))
+              .groupBy("city", "state", "match").agg(F.count(F.lit(1)).alias("_shared"), F.first("_a").alias("_a"),
+                                                     F.first("_b").alias("_b"), F.first("_masks").alias("_masks"))
+              .withColumn("_bound", highest_score("_shared", F.size("_a"), F.size("_b"))))
+    first = (shared.groupBy("city", "state").agg(F.max_by(F.struct("_a", "_b", "_masks"), "_bound").alias("_first"))
+             .select("city", "state", lcs_score("_first._a", "_first._b", "_first._masks").alias("_reached")))
+    likely = shared.join(first, ["city", "state"]).where(F.col("_bound") >= F.col("_reached"))
+
+    # With no pair shared, the bound is highest for the shortest candidate.
+    reached = F.coalesce("_reached", F.lit(0))
+    open_towns = towns.join(first, ["city", "state"], "left").where(
+        F.ceil(F.lit(200.0) * (F.size("_a") + 2) / (3 * (F.size("_a") + 1))) >= reached)
+    unlikely = open_towns.join(cands, (open_towns["state"] == cands["_state"]) & (
+        highest_score(F.lit(0), F.size("_a"), F.size("_b")) >= reached))
+    columns = ["city", "state", "_a", "match", "_b", "_masks"]
+    return likely.select(*columns).union(unlikely.select(*columns))
+
+
 def stay_length(fact: DataFrame) -> DataFrame:
     """(visit_purpose, arrival_mode, travellers, avg_days, min_days, max_days) of departed travellers."""
     departed = fact.where(F.col("DaysinUS").isNotNull())
