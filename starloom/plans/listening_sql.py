@@ -57,6 +57,11 @@ SELECT user_id, first_name, last_name FROM song_listeners WHERE song = (SELECT s
 ORDER BY user_id
 """
 
+TOP_SONG_AUDIENCES = BASE + """
+SELECT * FROM song_listeners WHERE song IN (
+  SELECT song FROM song_listeners GROUP BY song ORDER BY count(*) DESC, song LIMIT 10)
+"""
+
 EVENT_EXTRACT_CSV = """
 SELECT artist, firstName, gender, itemInSession, lastName, length, level, location, sessionId, song, userId
 FROM listen_log WHERE artist IS NOT NULL AND artist <> ''

@@ -6,8 +6,9 @@ from starloom.sinks.files import (
     write_csv_quoted,
     write_parquet,
 )
+from starloom.sinks.key_ranges import look_up, write_key_ranges
 from starloom.sinks.parts import merge_by_bucket, PartedTable
 from starloom.sinks.tables import reset_tables, TableSpec
 
-__all__ = ["write_clustered", "write_csv", "write_csv_quoted", "write_parquet", "merge_by_bucket",
-           "PartedTable", "reset_tables", "TableSpec"]
+__all__ = ["write_clustered", "write_csv", "write_csv_quoted", "write_parquet", "write_key_ranges", "look_up",
+           "merge_by_bucket", "PartedTable", "reset_tables", "TableSpec"]
