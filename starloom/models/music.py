@@ -327,10 +327,11 @@ def hourly_play_counts(log: DataFrame) -> DataFrame:
 def match_rates(log: DataFrame, song_files: DataFrame) -> DataFrame:
     """(rule, matched, plays, rate): share of plays that find a song under each matching rule.
 
-    Each rule's song keys are made distinct first, so the flag joins never
-    fan a play out; one aggregate then counts all flags.
+    Plays are counted per song, artist and length first, so the joins carry
+    one row for each. Each rule's song keys are made distinct, so no join fans
+    a row out; one aggregate then adds up the plays of all flags.
     """
-    p = plays(log).select("song", "artist", "length")
+    p = plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("_plays"))
     songs = song_files.select("title", "artist_name", "duration")
     rules = {
         "exact": ([F.col("song"), F.col("artist"), F.col("length")],
@@ -348,8 +349,9 @@ def match_rates(log: DataFrame, song_files: DataFrame) -> DataFrame:
             part = lk == F.col(f"_{name}_{i}")
             cond = part if cond is None else cond & part
         flagged = flagged.join(keys, cond, "left").drop(*[f"_{name}_{i}" for i in range(len(left_keys))])
-    counts = flagged.agg(F.count(F.lit(1)).alias("plays"),
-                         *[F.count_if(F.col(f"_{name}").isNotNull()).alias(name) for name in rules])
+    none = F.lit(0).cast("bigint")
+    counts = flagged.agg(F.coalesce(F.sum("_plays"), none).alias("plays"), *[
+        F.coalesce(F.sum(F.when(F.col(f"_{name}").isNotNull(), F.col("_plays"))), none).alias(name) for name in rules])
     stacked = ", ".join(f"'{n}', `{n}`" for n in rules)
     return counts.select(F.expr(f"stack({len(rules)}, {stacked}) as (rule, matched)"), "plays") \
                  .select("rule", F.col("matched").cast("bigint"), "plays",

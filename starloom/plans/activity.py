@@ -90,11 +90,22 @@ def weekly_listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_songs(log: DataFrame, most: int = 10) -> DataFrame:
-    """(artist, song, rank, next_artist, next_song, plays): what listeners most often play right after each song."""
+    """(artist, song, rank, next_artist, next_song, plays): what listeners most often play right after each song.
+
+    Plays are followed within each hour of a session; hours are then joined
+    through one row each, so a very long session is spread over its hours.
+    """
     plays = music.plays(log).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
-    session = Window.partitionBy("userId", "sessionId").orderBy("ts", "itemInSession", "log_file", "artist", "song")
-    pairs = plays.select("artist", "song", F.lead("artist").over(session).alias("next_artist"),
-                         F.lead("song").over(session).alias("next_song"))
+    plays = plays.withColumn("hour", F.date_trunc("hour", epoch_ms_to_timestamp("ts")))
+    order = ["ts", "itemInSession", "log_file", "artist", "song"]
+    within = Window.partitionBy("userId", "sessionId", "hour").orderBy(*order)
+    played, keys = F.struct("artist", "song"), ["userId", "sessionId", "hour"]
+    hours = plays.groupBy(*keys).agg(F.min_by(played, F.struct(*order)).alias("first"),
+                                     F.max_by(played, F.struct(*order)).alias("last"))
+    next_hour = F.lead("first").over(Window.partitionBy("userId", "sessionId").orderBy("hour"))
+    pairs = plays.select(played.alias("now"), F.lead(played).over(within).alias("next")).union(
+        hours.select("last", next_hour))
+    pairs = pairs.select("now.*", F.col("next.artist").alias("next_artist"), F.col("next.song").alias("next_song"))
     pairs = pairs.where("next_song is not null and not (artist = next_artist and song = next_song)")
     counted = pairs.groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("plays"))
     order = Window.partitionBy("artist", "song").orderBy(F.desc("plays"), "next_artist", "next_song")
