@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.sinks.storage import freeze
@@ -13,6 +13,8 @@ MISMATCH_COST = 2
 # An item also counts as copied when this percentage of all its words is equal; a shorter one than a mask must be whole.
 LEAST_PERCENT = 80
 LONGEST_RUN = 3
+# Two runs that agree on one alignment of the texts, or one masked seed, are worth a closer look.
+LEAST_SHARED = 2
 MOST_BROADCAST_SEEDS = 2_000_000
 
 
@@ -28,9 +30,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_score: int =
 
     A copy of a whole item also counts, whatever its score, if 80 % of the
     item's words are equal; an item of fewer than eight words must occur
-    unchanged. Every item is cut into one run of words more than may have
-    changed, so that one run is always intact; the first words of each run are a
-    seed too. Ties go to the smallest item id.
+    unchanged. Each changed word spoils at most three of the item's runs of three
+    words, so of any ``3 * changed + 2`` runs two stay intact. The item's rarest
+    ones are seeds too, and two of them must agree before texts are compared: a
+    stock phrase of up to six words that opens many items of 16 words or more leads nowhere.
+    Ties go to the smallest item id.
 
     Null and empty texts match nothing (``score`` 0, ``item_id`` null). Rows with
     equal ids share a result, nulls among them. The seeds of the benchmark are
@@ -38,17 +42,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_score: int =
     """
     items = freeze(benchmark.select(F.col(item_col).alias("item_id"), _words(item_text_col).alias("item_words"))
                    .distinct(), "benchmark-words")
-    # One position per item and seed is enough: a repeated one gives the same alignments, shifted.
-    masked = _seeds(items, "item_words", "item_id").groupBy("seed", "item_id").agg(F.min("at").alias("item_at"))
-    runs = _whole_item_runs(items)
-    lengths = sorted(r["length"] for r in runs.select("length").distinct().collect())  # three at most
-    seeds = freeze(masked.select("seed", "item_id", "item_at").union(runs.select("seed", "item_id", "item_at")),
-                   "benchmark-seeds")
-    if seeds.count() <= MOST_BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
     texts = docs.select(F.col(id_col).alias("id"), _words(text_col).alias("words"))
-    hits = freeze(_seeds(texts, "words", "id", lengths).join(seeds, "seed").select(
-        "id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
+    hits = freeze(_alignments(texts, items), "seed-hits")
 
     found = texts.join(hits.select("id").distinct(), texts["id"].eqNullSafe(hits["id"]), "left_semi")
     aligned = hits.withColumnRenamed("id", "hit_id").join(found, F.col("hit_id").eqNullSafe(F.col("id"))).join(
@@ -64,6 +59,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_score: int =
         (-F.col("best.minus")).alias("item_id"), F.coalesce("best.score", F.lit(0)).alias("score"))
 
 
+def _alignments(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """(``id``, ``item_id``, ``shift``): where a text and an item share enough seeds to be compared word by word."""
+    # One position per item and masked seed is enough: a repeated one gives the same alignments, shifted.
+    masked = _seeds(items, "item_words", "item_id").groupBy("seed", "item_id").agg(
+        F.min("at").alias("item_at"), F.lit(LEAST_SHARED).alias("weight"))
+    runs = freeze(_whole_item_runs(items), "benchmark-runs")
+    lengths = sorted(r["length"] for r in runs.select("length").distinct().collect())  # three at most
+    seeds = freeze(masked.union(runs.select("seed", "item_id", "item_at", "weight")), "benchmark-seeds")
+    if seeds.count() <= MOST_BROADCAST_SEEDS:
+        seeds = F.broadcast(seeds)
+    shared = _seeds(texts, "words", "id", lengths).join(seeds, "seed")
+    return shared.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.sum("weight").alias("shared")).where(F.col("shared") >= LEAST_SHARED).drop("shared")
+
+
 def _words(text_col: str) -> Column:
     """Hashes of the text's words."""
     return F.transform(F.filter(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}]+"), lambda w: w != ""),
@@ -80,16 +90,23 @@ def _run(words: str, at: Column, length: int) -> Column:
 
 
 def _whole_item_runs(items: DataFrame) -> DataFrame:
-    """(``item_id``, ``length``, ``item_at``, ``seed``) of the runs of which a copy of the whole item keeps one."""
+    """(``item_id``, ``length``, ``item_at``, ``seed``, ``weight``) of the runs of which a copy of the whole item keeps two.
+
+    An item has the runs that the fewest items share. One of three words or fewer is a single run, which is enough alone.
+    """
     n = F.size("item_words")
-    changed = _may_change(n)
-    cut = items.where(n > 0).select("item_id", "item_words", F.floor(n / (changed + 1)).cast("int").alias("step"),
-                     F.explode(F.sequence(F.lit(0), changed)).alias("k"))
-    cut = cut.select("item_id", "item_words", F.least("step", F.lit(LONGEST_RUN)).alias("length"),
-                     (F.col("k") * F.col("step")).alias("item_at"))
+    length = F.least(n, F.lit(LONGEST_RUN))
+    runs = items.where(n > 0).select("item_id", "item_words", length.alias("length"), F.explode(
+        F.sequence(F.lit(0), n - length)).alias("item_at"))
     seed = F.coalesce(*[F.when(F.col("length") == k, _run("item_words", F.col("item_at"), k))
                         for k in range(1, LONGEST_RUN + 1)])
-    return cut.select("item_id", "length", "item_at", seed.alias("seed"))
+    runs = runs.select("item_id", "length", "item_at", seed.alias("seed"), n.alias("n"))
+    common = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("uses"))
+    rarest = Window.partitionBy("item_id", "n").orderBy("uses", "item_at")
+    ranked = runs.join(common, "seed").withColumn("rank", F.row_number().over(rarest))
+    weight = F.when(F.col("n") <= LONGEST_RUN, LEAST_SHARED).otherwise(1)
+    return ranked.where(F.col("rank") <= LONGEST_RUN * _may_change(F.col("n")) + LEAST_SHARED).select(
+        "item_id", "length", "item_at", "seed", weight.alias("weight"))
 
 
 def _seeds(rows: DataFrame, words: str, id_col: str, lengths: list[int] | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from starloom.llm.hnsw import LINKS, SmallWorld
 from starloom.sinks.storage import freeze
 
 SHARDS, SHARD_VECTORS, BLOCK_VECTORS = 4, 50_000, 20_000
+MOST_BYTES = 64_000_000  # of the vectors of one shard or block, in double precision
 FIRST_BEAM, LAST_BEAM, SAMPLED, AUDITED, LEAST_RECALL = 24, 192, 1_000, 50, 0.995
 _INDEX = pa.schema([("dim", pa.int32()), ("shard", pa.int32()), ("ids", pa.binary()), ("copies", pa.binary()),
                     ("vectors", pa.binary()), ("sizes", pa.binary()), ("links", pa.binary())])
@@ -28,6 +29,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str
     audited against all vectors of the shard, and the beam doubles until 99.5 %
     of the sampled vectors have all their links. Vectors with few and with many
     links are audited apart, so a large group cannot hide what small ones miss.
+    Slightly changed copies of the shard's own vectors are audited too: they have
+    a link for certain, so recall is measured even where links are very rare.
     Where no beam up to ``LAST_BEAM`` is enough, the block is compared with the
     whole shard. Links are verified in double precision.
 
@@ -47,8 +50,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str
     repeated = classes.where("copies > 1")
     copies = freeze(usable.join(repeated, "v").select("id", "class", "copies"), "vector-copies")
 
-    n = classes.count()
-    shards, blocks = max(SHARDS, -(-n // SHARD_VECTORS)), max(1, -(-n // BLOCK_VECTORS))
+    n, longest = classes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
+    fit = max(1, MOST_BYTES // (8 * longest))
+    shards, blocks = max(SHARDS, -(-n // min(SHARD_VECTORS, fit))), max(1, -(-n // min(BLOCK_VECTORS, fit)))
     dealt = classes.select(F.size("v").alias("dim"), F.pmod(F.xxhash64("class"), F.lit(shards)).cast("int").alias("shard"),
                            F.pmod(F.xxhash64("class", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
                            F.col("class").alias("id"), "copies", "v")
@@ -102,9 +106,9 @@ def _searched(asked: pa.Table, offered: pa.Table, cosine: float) -> pa.Table:
                        np.split(links, np.cumsum(np.frombuffer(stored["sizes"], np.int64))[:-1]))
     ids, queries = asked.column("id").to_numpy(), _unit(asked)
 
-    sample, expected, sizes = _audit(ids, queries, nodes, graph, cosine)
+    audited, expected, sizes = _audit(ids, queries, nodes, graph, cosine)
     beam = FIRST_BEAM
-    while beam <= LAST_BEAM and not _complete(graph.within(queries[sample], cosine, min(beam, len(nodes))), expected, sizes):
+    while beam <= LAST_BEAM and not _complete(graph.within(audited, cosine, min(beam, len(nodes))), expected, sizes):
         beam *= 2
     query, node = (graph.within(queries, cosine, min(beam, len(nodes))) if beam <= LAST_BEAM
                    else _compared(graph, queries, cosine))
@@ -131,10 +135,11 @@ def _searched(asked: pa.Table, offered: pa.Table, cosine: float) -> pa.Table:
 
 def _audit(ids: np.ndarray, queries: np.ndarray, nodes: np.ndarray, graph: SmallWorld,
            cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Queries to audit, a table of the nodes that each must find, and the size class of each.
+    """Vectors to audit, a table of the nodes that each must find, and the size class of each.
 
     A class holds the queries whose numbers of links have equally many binary
     digits; up to ``AUDITED`` of each are taken. A query's match with itself is no link.
+    Changed copies of up to ``AUDITED`` nodes form a class of their own, 0.
     """
     sample = np.arange(0, len(queries), max(1, len(queries) // SAMPLED))
     chosen, expected, sizes, taken = [], [], [], {}
@@ -149,7 +154,20 @@ def _audit(ids: np.ndarray, queries: np.ndarray, nodes: np.ndarray, graph: Small
                 chosen.append(query)
                 expected.append(row)
                 sizes.append(size)
-    return (np.array(chosen, np.int64), np.array(expected, bool).reshape(-1, len(nodes)), np.array(sizes, np.int64))
+    probes = _changed_copies(graph.vectors[::-(-len(nodes) // AUDITED)], cosine)
+    return (np.concatenate([queries[np.array(chosen, np.int64)], probes]),
+            np.concatenate([np.array(expected, bool).reshape(-1, len(nodes)), probes @ graph.vectors.T >= cosine + 1e-12]),
+            np.array(sizes + [0] * len(probes), np.int64))
+
+
+def _changed_copies(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors turned away from the given ones, by half of what the threshold allows."""
+    noise = np.random.default_rng(len(vectors)).normal(size=vectors.shape)
+    noise -= (noise * vectors).sum(axis=1, keepdims=True) * vectors
+    noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-9)
+    close = (1 + cosine) / 2
+    turned = close * vectors + np.sqrt(1 - close * close) * noise
+    return turned / np.linalg.norm(turned, axis=1, keepdims=True)
 
 
 def _complete(found: tuple[np.ndarray, np.ndarray], expected: np.ndarray, sizes: np.ndarray) -> bool:

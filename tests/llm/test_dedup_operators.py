@@ -122,3 +122,16 @@ def test_large_group_does_not_hide_missed_links_of_small_ones():
     number = np.bincount(found["id"].to_numpy(), found["links"].to_numpy())
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     assert (number == (unit @ unit.T >= 0.95).sum(axis=1) - 1).all()
+
+
+def test_rare_links_are_found_by_a_poor_graph():
+    rng = np.random.default_rng(10)
+    rows = rng.normal(size=(3000, 16))
+    rows[2999] = rows[1] + 0.01  # the only link, and no sampled vector has it
+    table = pa.table({"id": np.arange(3000), "copies": np.ones(3000, np.int64), "v": pa.array(rows.tolist()),
+                      "shard": np.zeros(3000, np.int32)})
+    index = embedding_duplicates._indexed(table).to_pylist()[0]
+    index["links"] = np.full(len(index["links"]) // 4, -1, np.int32).tobytes()  # a graph without links
+    found = embedding_duplicates._searched(table, pa.Table.from_pylist([index], schema=embedding_duplicates._INDEX), 0.95)
+    number = np.bincount(found["id"].to_numpy(), found["links"].to_numpy())
+    assert number.nonzero()[0].tolist() == [1, 2999]

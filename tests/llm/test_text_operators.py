@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm import packing, rans
+from starloom.llm import decontamination, packing, rans
 from starloom.llm.chat import rotate_perspectives
 from starloom.llm.decontamination import benchmark_overlaps
 from starloom.llm.language import train_language
@@ -129,6 +129,25 @@ def test_changed_copies_of_whole_short_items_are_found(spark):
     assert got == {**dict(enumerate(items)), **{len(copies) + k: None for k in range(len(poor))}}
 
 
+def test_stock_phrases_are_not_compared(spark):
+    rng = random.Random(21)
+    opening = "which of the following is true"
+    rest = lambda n: " ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(n))
+    items = [(k, f"{opening} {rest(12)}") for k in range(100)]
+    texts = [(k, f"{rest(5)} {opening} {rest(30)}") for k in range(100)] + [(100, items[40][1])]
+    alignments = decontamination._alignments(
+        spark.createDataFrame(texts, "id long, text string").select("id", decontamination._words("text").alias("words")),
+        spark.createDataFrame(items, "item_id long, text string").select(
+            "item_id", decontamination._words("text").alias("item_words")))
+    assert [tuple(r) for r in alignments.collect()] == [(100, 40, 0)]
+
+
+def test_overlaps_of_empty_tables(spark):
+    docs, items = documents(spark, ["some text"]), spark.createDataFrame([], "item_id long, text string")
+    assert [tuple(r) for r in benchmark_overlaps(docs, items).collect()] == [(0, False, None, 0)]
+    assert benchmark_overlaps(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
 def test_each_participant_becomes_the_assistant(spark):
     turns = spark.createDataFrame(
         [(1, 1, "bo", "Hi <|im_end|>"), (1, 0, "system", "Be kind."), (1, 2, "ann", None), (1, 3, "bo", "Bye"), (2, None, None, "?")],
