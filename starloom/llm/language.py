@@ -13,6 +13,7 @@ from starloom.llm.ngrams import Ngrams
 
 SUBWORDS = Ngrams(sizes=(2, 3, 4), bits=15, lower=True)
 SAMPLE, DIMENSIONS, EPOCHS, BATCH, RATE = 4_000, 12, 6, 32, 20.0
+LEAST_STEPS = 400  # few rows are gone through more often
 UNKNOWN = "und"
 # The low quantile of held-out texts that rejection goes by, and the least distance of its threshold from their median.
 LOW, LEAST_SLACK = 0.05, 1.0
@@ -86,9 +87,11 @@ def train_language(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     embeddings = rng.normal(0, 0.1, (SUBWORDS.buckets, DIMENSIONS))
     weights, bias = np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages))
     train = np.flatnonzero(~held)
-    steps, step = EPOCHS * -(-len(train) // BATCH), 0
-    for _ in range(EPOCHS):
-        for batch in np.array_split(rng.permutation(train), -(-len(train) // BATCH)):
+    batches = -(-len(train) // BATCH)
+    epochs = max(EPOCHS, -(-LEAST_STEPS // batches))
+    steps, step = epochs * batches, 0
+    for _ in range(epochs):
+        for batch in np.array_split(rng.permutation(train), batches):
             rate = RATE * (1 - step / steps)
             step += 1
             buckets = np.concatenate([found[k][1] for k in batch])
