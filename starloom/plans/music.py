@@ -215,7 +215,8 @@ def run_rowwise_load(spark: SparkSession, log_df: DataFrame, song_files: DataFra
     """Fold song records, then log events, into the five music tables stored under ``root``.
 
     Songs, artists and time insert only unseen keys; users keep their first
-    names and take the latest level; plays get dense ids continuing after the
+    names and take the latest level (they are merged in hash buckets below
+    ``user_buckets``, then put out as one table); plays get dense ids continuing after the
     stored maximum. The fact keeps each play's log file and is written last:
     files it holds are skipped, so a rerun over the same files adds no rows,
     and a run stopped before that write is simply repeated.
@@ -233,7 +234,9 @@ def run_rowwise_load(spark: SparkSession, log_df: DataFrame, song_files: DataFra
     stored_times = read_or_empty(spark, paths["time"], times.schema)
     write_parquet(times.join(stored_times.select("start_time"), "start_time", "left_anti"), paths["time"],
                   mode="append")
-    load_users_level_upsert(spark, new_log, paths["users"])
+    users = PartedTable(spark, f"{root}/user_buckets", USERS_SCHEMA)
+    load_users_level_upsert(new_log, users)
+    write_parquet(users.read(), paths["users"], mode="overwrite")
 
     start = (stored_max(spark, paths["songplays"], SONGPLAYS_SCHEMA, "songplay_id") or 0) + 1
     write_parquet(m.songplays_first_match(new_log, song_files, start=start, carry=("log_file",)), paths["songplays"],
