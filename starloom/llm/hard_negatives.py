@@ -1,10 +1,8 @@
 """Hard negatives: for an anchor and a vector of its label, the closest vectors of other labels below a ceiling.
 
-A vector is cut into segments, and each keeps its mean and deviation. The inner
-product of two segments of length n is n * (mean * mean'), give or take n *
-(deviation * deviation'). Summed over the segments this bounds the score from
-both sides. Few long segments rule out most vectors, shorter ones rule out most
-of the rest, and what is left is scored exactly.
+Vectors are dealt into blocks. A block scores a group of anchors with all of its
+vectors in one matrix product; the best scores of a few of its rows then tell
+which rows can be among the best of all, so that only those are sorted.
 """
 
 from __future__ import annotations
@@ -18,8 +16,10 @@ from pyspark.sql import functions as F
 
 from starloom.sinks.storage import freeze
 
-#: Segments of a vector at each level, coarse to fine.
-LEVELS = (4, 16)
+#: Every so many rows are looked at first, for a floor under the best scores.
+STRIDE = 32
+#: Scores held at once, for a group of anchors.
+GROUP_SCORES = 4_000_000
 #: A task holds one block of vectors, of about this many components.
 BLOCK_COMPONENTS = 4_000_000
 SCALE = 256
@@ -49,7 +49,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "ve
         F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("bigint").alias("label"),
         F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"))
     count, width = rows.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    width = max(LEVELS[-1], -(-(width or 1) // LEVELS[-1]) * LEVELS[-1])
+    width = max(1, width or 1)
     blocks = max(1, -(-count * width // BLOCK_COMPONENTS))
     anchors = rows.where("is_anchor").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*")
 
@@ -70,12 +70,12 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "ve
 
 
 def _search(rows: DataFrame, anchors: DataFrame, blocks: int, width: int, ask: Callable) -> DataFrame:
-    """What ``ask(block, id, label, vector, positives)`` finds for every anchor in every block of rows."""
+    """What ``ask(block, scores, id, label, positives)`` finds for every anchor in every block of rows."""
     own = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"),
                       "id", "label", "vector", F.lit(None).cast(anchors.schema["positives"].dataType).alias("positives"))
     every = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"),
                            "id", "label", "vector", "positives")
-    dealt = own.union(every).repartition(blocks, "block").sortWithinPartitions("block", "asks", "id", "label", "vector")
+    dealt = own.union(every).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asks", "id", "label", "vector")
     return dealt.mapInArrow(lambda batches: _answers(batches, width, ask), _FOUND)
 
 
@@ -99,9 +99,11 @@ def _answers(batches: Iterator[pa.RecordBatch], width: int, ask: Callable) -> It
                 block, parts = Block(*(np.concatenate(x) for x in zip(*parts))), []
             if block is None:
                 continue
-            found = [(anchor, *row) for anchor, label, vector, positives in
-                     zip(ids.tolist(), labels, vectors, run.column("positives").to_pylist())
-                     for row in ask(block, anchor, label, vector, positives)]
+            group, asked = max(1, GROUP_SCORES // len(block.ids)), run.column("positives").to_pylist()
+            found = [(anchor, *row) for at in range(0, len(ids), group)
+                     for scores, anchor, label, positives in zip(block.scores(vectors[at:at + group]), ids[at:at + group].tolist(),
+                                                                 labels[at:at + group], asked[at:at + group])
+                     for row in ask(block, scores, anchor, label, positives)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)],
                                                  ["anchor_id", "positive_id", "positive_score", "id", "score"])
@@ -115,48 +117,54 @@ def _quantised(column: pa.Array, width: int) -> np.ndarray:
 
 
 class Block:
-    """Vectors sorted by id, with the means and deviations of their segments."""
+    """Vectors sorted by label and id, so that the rows of one label lie side by side."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         once = np.concatenate(([True], ids[1:] != ids[:-1]))
-        self.ids, self.labels, self.vectors = ids[once], labels[once], vectors[once]
-        self.summaries = [summary(self.vectors, level) for level in LEVELS]
-
-    def positives(self, anchor: int, label: int, vector: np.ndarray, _: None, most: int) -> Iterator[tuple]:
-        allowed = np.flatnonzero((self.labels == label) & (self.ids != anchor))
-        for row, score in self._first(vector, allowed, most, -np.inf, np.inf):
+        order = np.flatnonzero(once)[np.argsort(labels[once], kind="stable")]
+        self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
+        self.longest = _longest(self.vectors)
+        self.short = self.vectors.astype(np.float32)
+
+    def scores(self, vectors: np.ndarray) -> np.ndarray:
+        """The score of every row with each of the given vectors."""
+        # No sum on the way exceeds the product of the lengths, and single precision holds whole numbers below 2^24.
+        if self.longest * _longest(vectors) < 2 ** 24:
+            return vectors.astype(np.float32) @ self.short.T
+        return vectors @ self.vectors.T
+
+    def positives(self, scores: np.ndarray, anchor: int, label: int, _: None, most: int) -> Iterator[tuple]:
+        first, end = np.searchsorted(self.labels, [label, label + 1])
+        # One more than asked for, since the anchor itself may be among them.
+        found = [(row, score) for row, score in _best(scores[first:end], self.ids[first:end], most + 1, -np.inf, np.inf)
+                 if row != anchor]
+        for row, score in found[:most]:
             yield None, None, row, score
 
-    def negatives(self, anchor: int, label: int, vector: np.ndarray, positives: list[dict], most: int,
+    def negatives(self, scores: np.ndarray, anchor: int, label: int, positives: list[dict], most: int,
                   least_percent: int, most_percent: int) -> Iterator[tuple]:
-        allowed = np.flatnonzero(self.labels != label)
+        first, end = np.searchsorted(self.labels, [label, label + 1])
+        scores[first:end] = np.nan
         for positive in positives:
             score = positive["score"]
-            for row, found in self._first(vector, allowed, most, -(-least_percent * score // 100), most_percent * score // 100):
+            low, high = -(-least_percent * score // 100), most_percent * score // 100
+            for row, found in _best(scores, self.ids, most, low, high):
                 yield positive["id"], score, row, found
 
-    def _first(self, vector: np.ndarray, rows: np.ndarray, most: int, low: float, high: float) -> list[tuple[int, int]]:
-        """The ``most`` best of the given rows whose score is from ``low`` to ``high``."""
-        if low > high:
-            return []
-        for level, (means, deviations) in zip(LEVELS, self.summaries):
-            length = len(vector) // level
-            mean, deviation = summary(vector[None], level)
-            middle = length * (means[rows] @ mean[0])
-            room = length * (deviations[rows] @ deviation[0]) + 0.5
-            least, greatest = middle - room, middle + room
-            # So many rows surely lie within the limits that only those which may reach the last of them matter.
-            sure = least[(least >= low) & (greatest <= high)]
-            enough = np.partition(sure, len(sure) - most)[len(sure) - most] if len(sure) >= most else low
-            rows = rows[(greatest >= enough) & (least <= high)]
-        scores = self.vectors[rows] @ vector
-        within = (scores >= low) & (scores <= high)
-        rows, scores = rows[within], scores[within]
-        best = np.lexsort((rows, -scores))[:most]
-        return list(zip(self.ids[rows[best]].tolist(), scores[best].astype(np.int64).tolist()))
-
-
-def summary(vectors: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the deviation of every segment of every vector."""
-    parts = vectors.reshape(len(vectors), segments, -1)
-    return parts.mean(axis=2), parts.std(axis=2)
+
+def _longest(vectors: np.ndarray) -> float:
+    return float(np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max(initial=0)))
+
+
+def _best(scores: np.ndarray, ids: np.ndarray, most: int, low: float, high: float) -> list[tuple[int, int]]:
+    """The ``most`` best rows whose score is from ``low`` to ``high``; ties go to the smaller id."""
+    if low > high:
+        return []
+    # The last of the best among a few rows is a floor for the best of all.
+    few = scores[::STRIDE]
+    few = few[(few >= low) & (few <= high)]
+    if len(few) >= most:
+        low = np.partition(few, len(few) - most)[len(few) - most]
+    rows = np.flatnonzero((scores >= low) & (scores <= high))
+    best = rows[np.lexsort((ids[rows], -scores[rows]))[:most]]
+    return list(zip(ids[best].tolist(), scores[best].astype(np.int64).tolist()))
