@@ -154,6 +154,6 @@ def repartitioned_export(spark: SparkSession, data_dir: str, files: int = 8) ->
     """Write the activity log evenly over ``files`` CSV files; return it read back, with each row's file number."""
     log = open_inputs(spark, data_dir)["listen_log"]
     path = f"{run_dir(spark, 'repartitioned_export')}/log"
-    write_csv(log.repartition(files), path)
+    write_csv(log.repartition(files), path, one_line_rows=True)
     number = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int")
-    return read_csv(spark, path, schema=log.schema).withColumn("file_no", number)
+    return read_csv(spark, path, schema=log.schema, one_line_rows=True).withColumn("file_no", number)
