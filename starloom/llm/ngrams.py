@@ -79,12 +79,14 @@ class Ngrams:
         of their ids. What reaches the driver is bounded by that number and the number of buckets."""
         chosen = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(most)
         found = rows.join(F.broadcast(chosen), "id", "left_semi").select("label", "text").mapInArrow(
-            self.features, "label string, buckets binary, counts binary").collect()
+            self.features, "label string, buckets binary, counts binary").toArrow()
+        buckets, counts = found.column("buckets"), found.column("counts")
         out = []
-        for r in sorted(found):
-            counts = np.frombuffer(r["counts"], np.float32)
-            if len(counts):
-                out.append((r["label"], np.frombuffer(r["buckets"], "<u4").astype(np.int64), counts / counts.sum()))
+        for k in pc.sort_indices(found, [(name, "ascending") for name in found.column_names]).to_pylist():
+            # The buckets stay where Arrow received them; only the shares take memory of their own.
+            number = np.frombuffer(counts[k].as_buffer(), np.float32)
+            if len(number):
+                out.append((found.column("label")[k].as_py(), np.frombuffer(buckets[k].as_buffer(), "<u4"), number / number.sum()))
         return out
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from starloom.llm import decontamination, packing, rans
 from starloom.llm.chat import rotate_perspectives
 from starloom.llm.decontamination import benchmark_overlaps
-from starloom.llm.language import train_language
+from starloom.llm.language import SUBWORDS, train_language
 from starloom.llm.packing import pack_by_retrieval
 from starloom.llm.quality import train_quality
 from starloom.llm.sharding import assign_shards
@@ -211,3 +211,10 @@ def test_quality_learns_from_positives_only(spark):
     odd = docs.select(model.score(F.lit(None).cast("string")), model.score(F.lit(""))).first()
     assert all(0 <= s <= 1 for s in odd)
     assert docs.select(train_quality(docs.limit(0), docs).score(F.col("text"))).first()[0] == 0.5
+
+
+def test_training_sample_is_held_once(spark):
+    rows = spark.createDataFrame([(1, "b", "two words"), (2, "a", "one"), (3, "c", "")], "id int, label string, text string")
+    found = SUBWORDS.sample(rows, 3)
+    assert [label for label, _, _ in found] == ["a", "b"]
+    assert all(buckets.itemsize == 4 and not buckets.flags.owndata and abs(shares.sum() - 1) < 1e-6 for _, buckets, shares in found)
