@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import bagminhash
 from starloom.llm.components import connected_components
-from starloom.llm.texts import byte_view, rows_with, shingle_multisets, slices
+from starloom.llm.texts import SLICE_BYTES, byte_view, rows_with, shingle_multisets, slices
 from starloom.sinks.storage import freeze
 
 COMPONENTS, ROWS_PER_BAND = 128, 5
@@ -165,7 +165,7 @@ def _similar(batches: Iterator[pa.RecordBatch], size: int, similarity: float) ->
     for batch in batches:
         left, right = byte_view(batch.column("text_a")), byte_view(batch.column("text_b"))
         sizes = np.diff(left[1]) + np.diff(right[1])
-        blocks = np.cumsum(sizes) // 2_000_000
+        blocks = np.cumsum(sizes) // SLICE_BYTES
         keep = np.zeros(batch.num_rows, bool)
         for block in np.unique(blocks):
             for first in range(*(at := np.flatnonzero(blocks == block)[[0, -1]] + (0, 1)), 4_000):

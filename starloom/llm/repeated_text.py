@@ -123,7 +123,7 @@ class _Hashes:
     """Hashes of any substring of a slice of bytes, from running sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(21, int(len(data)).bit_length())
+        size = 1 << max(19, int(len(data)).bit_length())
         powers, self.inverse = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=self.sums[1:])

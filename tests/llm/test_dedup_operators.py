@@ -2,13 +2,14 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from starloom.llm import bagminhash, embedding_duplicates
+from starloom.llm import bagminhash, embedding_duplicates, near_duplicates, repeated_text
 from starloom.llm.components import connected_components
 from starloom.llm.embedding_duplicates import near_duplicate_vectors
 from starloom.llm.hnsw import LINKS
@@ -135,3 +136,20 @@ def test_rare_links_are_found_by_a_poor_graph():
     found = embedding_duplicates._searched(table, pa.Table.from_pylist([index], schema=embedding_duplicates._INDEX), 0.95)
     number = np.bincount(found["id"].to_numpy(), found["links"].to_numpy())
     assert number.nonzero()[0].tolist() == [1, 2999]
+
+
+def test_workers_hold_little_beside_a_batch():
+    rng = np.random.default_rng(1)
+    vocabulary = [f"w{k}" for k in range(3_000)]
+    texts = [" ".join(rng.choice(vocabulary, 4_000)) for _ in range(200)]
+    ids = list(range(200))
+    pairs = pa.RecordBatch.from_pydict({"a": ids, "b": ids, "text_a": texts, "text_b": texts})
+    rows = pa.RecordBatch.from_pydict({"id": ids, "text_hash": ids, "text": texts})
+    repeated_text._powers.cache_clear()
+    for work, most in ((lambda: list(near_duplicates._similar(iter([pairs]), 5, 0.8)), 16e6),
+                       (lambda: sum(b.num_rows for b in repeated_text._stretches(iter([rows]), 200)), 40e6)):
+        tracemalloc.start()
+        assert work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most
