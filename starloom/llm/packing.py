@@ -177,6 +177,7 @@ def _pack_shard(shard: list[tuple], idf: np.ndarray, mean_length: float, window:
     inside = row[term] >= 0
     dense[row[term[inside]], owner[inside]] = score[inside]
     unused = np.ones(n, bool)
+    columns = np.arange(n)
     left = [(0, d[1]) for d in shard]
     pieces, seed, following = [], None, 0
     while True:
@@ -203,7 +204,13 @@ def _pack_shard(shard: list[tuple], idf: np.ndarray, mean_length: float, window:
                 sequence += 1
                 break
             if neighbours is None:
-                neighbours = iter(_neighbours(shard[current][4][0], row, dense, starts, postings, scores, unused))
+                # Documents that are used up leave the rows now and then, so the later searches add up less.
+                if 8 * np.count_nonzero(open_ones := unused[columns]) < 7 * len(columns):
+                    columns, dense = columns[open_ones], dense.compress(open_ones, axis=1)
+                    kept = unused[postings]
+                    starts = np.concatenate(([0], np.cumsum(kept)))[starts]
+                    postings, scores = postings[kept], scores[kept]
+                neighbours = iter(_neighbours(shard[current][4][0], row, dense, columns, starts, postings, scores, unused))
             current = next((k for k in neighbours if unused[k]), None)
             if current is None:
                 while following < n and not unused[following]:
@@ -214,12 +221,13 @@ def _pack_shard(shard: list[tuple], idf: np.ndarray, mean_length: float, window:
             unused[current] = False
 
 
-def _neighbours(terms: np.ndarray, row: np.ndarray, dense: np.ndarray, starts: np.ndarray, postings: np.ndarray,
-                scores: np.ndarray, unused: np.ndarray) -> np.ndarray:
+def _neighbours(terms: np.ndarray, row: np.ndarray, dense: np.ndarray, columns: np.ndarray, starts: np.ndarray,
+                postings: np.ndarray, scores: np.ndarray, unused: np.ndarray) -> np.ndarray:
     """Unused documents by falling BM25 score for all of the seed's terms, ties in the shard's order."""
     rows = row[terms]
-    total = dense[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
-    found = [slice(starts[t], starts[t + 1]) for t in terms[rows < 0] if starts[t + 1] - starts[t] > 1]  # not only the seed
+    total = np.zeros(len(unused))
+    total[columns] = dense[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
+    found = [slice(starts[t], starts[t + 1]) for t in terms[rows < 0] if starts[t + 1] > starts[t]]
     if found:
         total += np.bincount(np.concatenate([postings[s] for s in found]),
                              np.concatenate([scores[s] for s in found]), len(unused))
