@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import bagminhash
 from starloom.llm.components import connected_components
-from starloom.llm.texts import SLICE_BYTES, byte_view, rows_with, shingle_multisets, slices
+from starloom.llm.texts import SLICE_BYTES, byte_view, release_buffers, rows_with, shingle_multisets, slices
 from starloom.sinks.storage import freeze
 
 COMPONENTS, ROWS_PER_BAND = 128, 5
@@ -174,6 +174,7 @@ def _similar(batches: Iterator[pa.RecordBatch], size: int, similarity: float) ->
                     data[o[first]:o[end]], o[first:end + 1] - o[first], size) for data, o in (left, right)),
                     end - first) >= similarity
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
+        release_buffers()
 
 
 def _jaccard(left: tuple, right: tuple, n_rows: int) -> np.ndarray:

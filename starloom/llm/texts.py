@@ -32,6 +32,11 @@ def rows_with(texts: DataFrame, wanted: DataFrame, keys: list[str], how: str = "
     return texts.join(F.broadcast(found) if wanted.count() <= MOST_BROADCAST_KEYS else found, keys, how)
 
 
+def release_buffers() -> None:
+    """Return the memory of batches that are done with; Arrow would keep it for as long as the worker process lives."""
+    pa.default_memory_pool().release_unused()
+
+
 def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and its ``rows + 1`` offsets into them; a null text has no bytes."""
     if isinstance(column, pa.ChunkedArray):
@@ -55,6 +60,7 @@ def slices(column: pa.Array, most_bytes: int = SLICE_BYTES,
         end = min(max(end, first + 1), first + most_rows, rows)
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
+    release_buffers()
 
 
 def mix(h: np.ndarray) -> np.ndarray:

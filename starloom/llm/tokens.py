@@ -12,21 +12,28 @@ _UNUSUAL = ("  ", " \n", "\n ", "\n\n", "<|")
 # Byte-level models see each byte as a letter: printable ones as they are, the others from U+0100 on, in order.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(_HIDDEN)}
-MOST_WORDS = 1_000_000
+MOST_WORDS = 400_000
+_TRIAL = ("word", "Token", "UPPER", "Éclair", "straße")
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 
 
+def _latin(word: str) -> bool:
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
+
+
 class WordEncoder(dict):
     """Maps a word to the little-endian 32-bit ids of ``" " + word``, filled on demand.
 
     Byte-level and word-level BPE never merge across the start of a white-space
     run, so a text's ids are its words' ids in a row. Texts with unusual white
-    space or with marks of special tokens are encoded as a whole. The table is
-    emptied when it holds ``MOST_WORDS`` words, which bounds its memory.
+    space or with marks of special tokens are encoded as a whole. At most
+    ``MOST_WORDS`` words are kept, which bounds a worker's memory: once half as
+    many are new, those that were not met again since the last time are forgotten.
     """
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.marks: dict[str, bytes] = {}
@@ -34,7 +41,11 @@ class WordEncoder(dict):
         # How the tokenizer hands a plain word to its model (what precedes it, and in which case): found by trial,
         # else words take the long way.
         self.form = next((form for form in ((chr(_BYTE_LETTERS[32]), str), ("", str.lower)) if all(
-            self._plain(w, form) == self.whole(" " + w) for w in ("word", "Token", "UPPER", "Éclair", "straße"))), None)
+            self._plain(w, form) == self.whole(" " + w) for w in _TRIAL)), None)
+        # A word that opens a line has no space before it.
+        line_break = self.whole("\n")
+        self.line_break = line_break if self.form and all(
+            line_break + self._plain(w, ("", self.form[1])) == self.whole("\n" + w) for w in _TRIAL) else None
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -49,20 +60,27 @@ class WordEncoder(dict):
         return b"".join([id_bytes[token.id] for token in self.model.tokenize(before + word)])
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_WORDS:
+        if len(self) >= MOST_WORDS // 2:
+            self.older = dict(self)
             self.clear()
             self.marks.clear()
-        if self.form and word.isalpha() and (word.isascii() or max(word) < "\u0250"):
-            ids = self._plain(word, self.form)
-        elif (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalpha():
-            # Marks after a letter are always tokens of their own.
-            marks = word[len(stem):]
-            ids = self[stem] + (self.marks.get(marks) or self.marks.setdefault(marks, self.whole(marks)))
-        else:
-            ids = self.whole(word if word[:1] == "\n" else " " + word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._new(word)
         self[word] = ids
         return ids
 
+    def _new(self, word: str) -> bytes:
+        if self.form and _latin(word):
+            return self._plain(word, self.form)
+        if self.line_break is not None and word[:1] == "\n" and _latin(word[1:]):
+            return self.line_break + self._plain(word[1:], ("", self.form[1]))
+        if (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalpha():
+            # Marks after a letter are always tokens of their own.
+            marks = word[len(stem):]
+            return self[stem] + (self.marks.get(marks) or self.marks.setdefault(marks, self.whole(marks)))
+        return self.whole(word if word[:1] == "\n" else " " + word)
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
         if not text or any(mark in text for mark in _UNUSUAL):

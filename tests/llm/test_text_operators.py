@@ -6,10 +6,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm import decontamination, packing, rans
+from starloom.llm import decontamination, packing, rans, texts, tokens
 from starloom.llm.chat import rotate_perspectives
 from starloom.llm.decontamination import benchmark_overlaps
 from starloom.llm.language import SUBWORDS, train_language
@@ -55,6 +56,25 @@ def test_token_files_give_back_every_document(spark, tmp_path):
     assert sorted(tuple(r) for r in read_token_files(spark, str(tmp_path / "ids")).collect()) == want
 
 
+def test_full_word_table_keeps_the_words_still_in_use(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_WORDS", 20)
+    words = tokens.WordEncoder(tokenizer("byte_bpe_50k.json"))
+    asked = []
+    monkeypatch.setattr(words, "_plain", lambda word, form, plain=words._plain: asked.append(word) or plain(word, form))
+    for k in range(200):
+        text = f"so common\nrare{chr(97 + k % 26)}{chr(97 + k // 26)} common"
+        assert words.encode(text) == words.whole(text)
+        assert len(words) + len(words.older) <= 20
+    assert asked.count("common") == 1 and len(asked) == 201
+
+
+def test_memory_of_finished_batches_is_given_back(monkeypatch):
+    given_back = []
+    monkeypatch.setattr(texts, "release_buffers", lambda: given_back.append(True))
+    assert len(list(texts.slices(pa.array(["one", None, "two"]), most_rows=1))) == 3
+    assert len(given_back) == 1
+
+
 def test_packing_places_every_id_once(spark):
     pieces = pack_by_retrieval(documents(spark, TEXTS).coalesce(1), tokenizer("byte_bpe_50k.json"), window=64).collect()
     docs, sequences = defaultdict(bytes), defaultdict(int)
